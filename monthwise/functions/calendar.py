@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
 MICROS_PER_DAY = 86_400_000_000.0
 
 
@@ -41,7 +40,7 @@ def months_between_starts(earlier, later) -> Column:
 
 def month_range(first, last) -> Column:
     """Every first-of-month date from ``first`` to ``last``, both included."""
-    return F.sequence(col(first), col(last), ONE_MONTH)
+    return F.sequence(col(first), col(last), F.expr("INTERVAL 1 MONTH"))
 
 
 def day_range(first, last) -> Column:
