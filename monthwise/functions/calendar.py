@@ -51,3 +51,18 @@ def day_range(first, last) -> Column:
 def days_between(start, end) -> Column:
     """``end - start`` in days as a fraction; negative when reversed."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(MICROS_PER_DAY)
+
+
+def event_time(c) -> Column:
+    """A wall-clock ``timestamp_ntz`` as a ``timestamp`` instant for event-time
+    operators (watermarks, windows), reading the wall clock as UTC. Window
+    boundaries then fall on wall-clock hours and days whatever the session
+    time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col(c)))
+
+
+def wall_clock(c) -> Column:
+    """Inverse of :func:`event_time`: an instant back to ``timestamp_ntz``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), epoch)

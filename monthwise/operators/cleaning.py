@@ -123,3 +123,10 @@ SUBSCRIPTIONS_TYPED = T.StructType([
     T.StructField("term_start", T.TimestampNTZType()),
     T.StructField("term_end", T.TimestampNTZType()),
     T.StructField("transaction_type", T.StringType())])
+
+
+def clean_users_with_defaults(raw: DataFrame, now=None) -> DataFrame:
+    """Clean a user export that may lack fields, filling absent timestamp
+    columns with the load time ``now`` (the current wall clock when None)."""
+    cleaned = apply_defaults(clean_users(raw), LOAD_TIME_DEFAULTS["users"], now)
+    return cleaned.select(*USER_COLUMNS)
