@@ -119,7 +119,7 @@ def _range_counts(shapes: DataFrame, dims, spine: DataFrame) -> DataFrame:
 
 def count_touches(subs: DataFrame, users: DataFrame | None = None,
                   dims=("university_id", "program_year", "transaction_type"),
-                  strategy: str = "explode") -> DataFrame:
+                  strategy: str = "sweep") -> DataFrame:
     """Number of (subscription, month) touches per ``dims`` and month.
 
     With ``users``, only subscriptions whose ``user_id`` is a user count,
@@ -128,10 +128,12 @@ def count_touches(subs: DataFrame, users: DataFrame | None = None,
     Months without touches have no row.
 
     ``strategy`` picks how months are produced; all give the same rows:
-    ``explode`` expands each term shape into its months and counts them
-    (work grows with terms times months); ``sweep`` emits a +/- change at
-    each shape's bounds and takes running sums (work grows with terms);
-    ``range`` joins shapes to the broadcast month spine.
+    ``sweep`` (the default) emits a +/- change at each shape's bounds and
+    takes running sums per group, so work grows with the number of terms,
+    not with their length, and only the small aggregate is expanded into
+    months; ``explode`` expands each term shape into its months and counts
+    them (work grows with terms times months); ``range`` joins shapes to
+    the broadcast month spine.
     """
     dims = list(dims)
     shapes = shapes_with_users(subs, users, dims)
@@ -146,7 +148,7 @@ def count_touches(subs: DataFrame, users: DataFrame | None = None,
 
 def monthly_rollup(subs: DataFrame, users: DataFrame,
                    dims=("university_id", "program_year", "transaction_type"),
-                   strategy: str = "explode") -> DataFrame:
+                   strategy: str = "sweep") -> DataFrame:
     """The stored rollup: touches per university, program year, type and
     month (pass ``dims=("university_id", "transaction_type")`` for the
     three-key form). NULLs form their own groups."""

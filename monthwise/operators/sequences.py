@@ -19,35 +19,40 @@ from monthwise.operators.intervals import active_months_per_user, term_shapes
 from monthwise.schemas import FREE_TRIAL, PAID
 
 
-def prefix_counts(points: DataFrame, probes: DataFrame, key: str = "user_id",
-                  inclusive: bool = True) -> DataFrame:
-    """For each distinct probe ``(key, t)``, the total ``weight`` of points
-    ``(key, t')`` with ``t' <= t`` (``inclusive``) or ``t' < t``.
-
-    ``points`` has columns ``key, t, weight``; ``probes`` has ``key, t``.
-    Returns ``key, t, count``.
+def prefix_sums(events: DataFrame, weights, key: str = "user_id") -> DataFrame:
+    """Running sums along each key's timeline, read off at probe events.
+
+    ``events`` has columns ``key, t, r, probe`` and the ``weights``; events
+    are ordered by ``(t, r)``, so ``r`` decides what comes first among equal
+    instants. Equal ``(key, t, r)`` events are added up first. For every
+    probe the result holds, per weight, the total weight of the key's events
+    ordered at or before it: ``key, t, r`` and one column per weight.
     """
-    pts = (points.groupBy(key, "t").agg(F.sum("weight").alias("w"))
-           .withColumn("b", month_index("t")))
-    prb = probes.select(key, "t").distinct().withColumn("b", month_index("t"))
-    # Level 1: total weight of the months before each month, per key.
-    months = (pts.select(key, "b", "w")
-              .unionByName(prb.select(key, "b", F.lit(0).cast("bigint").alias("w")))
-              .groupBy(key, "b").agg(F.sum("w").alias("w")))
-    earlier = Window.partitionBy(key).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.select(key, "b", F.coalesce(F.sum("w").over(earlier), F.lit(0))
-                           .alias("before"))
+    weights = list(weights)
+    collapsed = (events.groupBy(key, "t", "r", "probe")
+                 .agg(*[F.sum(w).alias(w) for w in weights])
+                 .withColumn("__month", month_index("t")))
+    # Level 1: weight of every earlier month of the key; at most one row
+    # per key and calendar month.
+    months = collapsed.groupBy(key, "__month").agg(*[F.sum(w).alias(w) for w in weights])
+    earlier = Window.partitionBy(key).orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "__month", *[F.coalesce(F.sum(w).over(earlier), F.lit(0))
+                                       .alias(f"__before_{w}") for w in weights])
     # Level 2: running weight inside one month of one key.
-    point_rank, probe_rank = (0, 1) if inclusive else (1, 0)
-    events = (pts.select(key, "b", "t", "w", F.lit(point_rank).alias("r"))
-              .unionByName(prb.select(key, "b", "t", F.lit(0).cast("bigint").alias("w"),
-                                      F.lit(probe_rank).alias("r"))))
-    running = Window.partitionBy(key, "b").orderBy("t", "r").rowsBetween(
+    running = Window.partitionBy(key, "__month").orderBy("t", "r").rowsBetween(
         Window.unboundedPreceding, 0)
-    within = (events.withColumn("within", F.sum("w").over(running))
-              .where(F.col("r") == probe_rank).select(key, "b", "t", "within"))
-    return (within.join(months, [key, "b"])
-            .select(key, "t", (F.col("before") + F.col("within")).alias("count")))
+    within = (collapsed.select(key, "__month", "t", "r", "probe",
+                               *[F.sum(w).over(running).alias(w) for w in weights])
+              .where(F.col("probe")))
+    return (within.join(months, [key, "__month"])
+            .select(key, "t", "r", *[(F.col(f"__before_{w}") + F.col(w)).alias(w)
+                                     for w in weights]))
+
+
+def _events(df: DataFrame, t, r: int, probe: bool, weights: dict, key: str = "user_id"):
+    return df.select(key, t.alias("t"), F.lit(r).alias("r"), F.lit(probe).alias("probe"),
+                     *[F.lit(0).cast("bigint").alias(w) if v is None else v.cast("bigint").alias(w)
+                       for w, v in weights.items()])
 
 
 def _valid_terms(subs: DataFrame) -> DataFrame:
@@ -61,18 +66,20 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
 
     Counted, not paired: with A the user's terms starting at or before this
     one ends and B those ending before it starts, the overlaps are A - B - 1.
-    Rows with a NULL user or reversed bounds take no part. Only
-    subscriptions with at least one overlap are returned.
+    Both come from one pass over each user's timeline, where at one instant
+    starts come first, then the probes at term ends, then the probes at term
+    starts, then ends. Rows with a NULL user or reversed bounds take no
+    part. Only subscriptions with at least one overlap are returned.
     """
     terms = _valid_terms(subs).select("id", "user_id", "term_start", "term_end")
-    starts = terms.groupBy("user_id", F.col("term_start").alias("t")) \
-        .agg(F.count(F.lit(1)).alias("weight"))
-    ends = terms.groupBy("user_id", F.col("term_end").alias("t")) \
-        .agg(F.count(F.lit(1)).alias("weight"))
-    started = prefix_counts(starts, ends.select("user_id", "t"), inclusive=True) \
-        .select("user_id", F.col("t").alias("term_end"), F.col("count").alias("a"))
-    ended = prefix_counts(ends, starts.select("user_id", "t"), inclusive=False) \
-        .select("user_id", F.col("t").alias("term_start"), F.col("count").alias("b"))
+    one = F.lit(1)
+    events = (_events(terms, F.col("term_start"), 0, False, {"a": one, "b": None})
+              .unionByName(_events(terms, F.col("term_end"), 1, True, {"a": None, "b": None}))
+              .unionByName(_events(terms, F.col("term_start"), 2, True, {"a": None, "b": None}))
+              .unionByName(_events(terms, F.col("term_end"), 3, False, {"a": None, "b": one})))
+    sums = prefix_sums(events, ["a", "b"])
+    started = sums.where(F.col("r") == 1).select("user_id", F.col("t").alias("term_end"), "a")
+    ended = sums.where(F.col("r") == 2).select("user_id", F.col("t").alias("term_start"), "b")
     return (terms.join(started, ["user_id", "term_end"])
             .join(ended, ["user_id", "term_start"])
             .select("id", "user_id", (F.col("a") - F.col("b") - 1).alias("overlaps"))
@@ -87,7 +94,7 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
     is a connected set of links. A distinct start opens a new chain exactly
     when every term starting before it ended more than ``max_gap`` before
     it, that is when the counts of earlier starts and of earlier
-    gap-extended ends agree. Chains are numbered by counting chain openings.
+    gap-extended ends agree. Chains are numbered by counting openings.
     """
     gap = F.expr(f"INTERVAL {max_gap}")
     terms = _valid_terms(subs)
@@ -95,15 +102,18 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
                 .agg(F.max("term_end").alias("last_end"),
                      F.count(F.lit(1)).alias("terms"),
                      F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
-    probes = by_start.select("user_id", "t")
-    starts_before = prefix_counts(by_start.select("user_id", "t", F.col("terms").alias("weight")),
-                                  probes, inclusive=False).withColumnRenamed("count", "s")
-    reach = (terms.groupBy("user_id", (F.col("term_end") + gap).alias("t"))
-             .agg(F.count(F.lit(1)).alias("weight")))
-    ends_before = prefix_counts(reach, probes, inclusive=False).withColumnRenamed("count", "e")
-    opens = (starts_before.join(ends_before, ["user_id", "t"])
-             .where(F.col("s") == F.col("e")).select("user_id", "t", F.lit(1).alias("weight")))
-    chain_no = prefix_counts(opens, probes, inclusive=True).withColumnRenamed("count", "chain")
+    # Probes come first at an instant, so both counts are strictly earlier.
+    events = (_events(by_start, F.col("t"), 0, True, {"s": None, "e": None})
+              .unionByName(_events(by_start, F.col("t"), 1, False,
+                                   {"s": F.col("terms"), "e": None}))
+              .unionByName(_events(terms, F.col("term_end") + gap, 1, False,
+                                   {"s": None, "e": F.lit(1)})))
+    opens = (prefix_sums(events, ["s", "e"]).where(F.col("s") == F.col("e"))
+             .select("user_id", "t"))
+    numbering = (_events(opens, F.col("t"), 0, False, {"opens": F.lit(1)})
+                 .unionByName(_events(by_start, F.col("t"), 1, True, {"opens": None})))
+    chain_no = prefix_sums(numbering, ["opens"]).select("user_id", "t",
+                                                        F.col("opens").alias("chain"))
     return (by_start.join(chain_no, ["user_id", "t"])
             .groupBy("user_id", "chain")
             .agg(F.min("t").alias("chain_start"), F.max("last_end").alias("chain_end"),
@@ -114,14 +124,32 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
 def lapsed_users(subs: DataFrame) -> DataFrame:
     """Per month M, users active in the month before M and not in M.
 
-    A user is active in a month when one of their terms touches it. Months
-    follow every month with an active user, with 0 when nobody lapsed.
+    A user is active in a month when one of their terms touches it. Each
+    user's coverage is a running sum of +terms at a first month and -terms
+    after a last month; a user lapses at a change month where coverage falls
+    to zero. That window holds one row per change month of one user, a size
+    bounded by the calendar. The months reported follow every month with an
+    active user, with 0 when nobody lapsed.
     """
-    active = active_months_per_user(subs)
-    following = active.select("user_id", F.add_months("month", 1).alias("month"))
-    lapsed = (following.join(active, ["user_id", "month"], "left_anti")
+    shapes = term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
+    deltas = (shapes.select("user_id", F.col("first_month").alias("month"),
+                            F.col("terms").alias("d"))
+              .unionByName(shapes.select("user_id", F.add_months("last_month", 1).alias("month"),
+                                         (-F.col("terms")).alias("d"))))
+    per_user = deltas.groupBy("user_id", "month").agg(F.sum("d").alias("d"))
+    upto = Window.partitionBy("user_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, 0)
+    coverage = per_user.withColumn("cover", F.sum("d").over(upto))
+    lapsed = (coverage.where((F.col("cover") == 0) & (F.col("cover") - F.col("d") > 0))
               .groupBy("month").agg(F.count(F.lit(1)).alias("lapsed")))
-    months = following.select("month").distinct()
+    # Months after a month with any active user: a sweep over calendar months.
+    overall = deltas.groupBy("month").agg(F.sum("d").alias("d"))
+    w = Window.orderBy("month")
+    runs = overall.select("month", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))
+                          .alias("cover"), F.lead("month").over(w).alias("next_month"))
+    months = (runs.where(F.col("cover") > 0)
+              .select(F.explode(month_range(F.add_months("month", 1), "next_month"))
+                      .alias("month")))
     return (months.join(lapsed, "month", "left")
             .select("month", F.coalesce("lapsed", F.lit(0).cast("bigint")).alias("lapsed")))
 

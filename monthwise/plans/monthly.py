@@ -38,7 +38,14 @@ def _tables(spark, data_dir):
     return read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "users")
 
 
-def live_rollup(spark: SparkSession, data_dir: str, strategy: str = "explode") -> DataFrame:
+def touches_by(spark: SparkSession, data_dir: str, *dims: str) -> DataFrame:
+    """Touches per ``dims`` and month, counted directly at that grain; the
+    same numbers as the four-key rollup summed to ``dims``."""
+    subs, users = _tables(spark, data_dir)
+    return intervals.count_touches(subs, users, dims)
+
+
+def live_rollup(spark: SparkSession, data_dir: str, strategy: str = "sweep") -> DataFrame:
     """The four-key rollup computed from the tables, not stored."""
     subs, users = _tables(spark, data_dir)
     return intervals.monthly_rollup(subs, users, strategy=strategy)
@@ -120,7 +127,7 @@ TOTAL_BY_MONTH_SCHEMA = T.StructType([T.StructField("month", T.DateType()),
 def total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions of all types per month, exported as the
     subscriptions-by-month CSV report (ascending by month)."""
-    totals = R.total_by_month(live_rollup(spark, data_dir))
+    totals = touches_by(spark, data_dir).select("month", F.col("subs").alias("total_subs"))
     return _export(spark, totals, "total_by_month", ["month"], TOTAL_BY_MONTH_SCHEMA)
 
 
@@ -136,7 +143,7 @@ TOTAL_BY_MONTH_AND_TYPE_SCHEMA = T.StructType([
 def total_by_month_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per month and type, exported as a CSV report
     sorted by month then type."""
-    totals = R.total_by_month_and_type(live_rollup(spark, data_dir))
+    totals = R.total_by_month_and_type(touches_by(spark, data_dir, "transaction_type"))
     return _export(spark, totals, "total_by_month_and_type",
                    ["month", F.asc_nulls_last("transaction_type")],
                    TOTAL_BY_MONTH_AND_TYPE_SCHEMA)
@@ -156,7 +163,7 @@ PAID_VS_TRIALS_SCHEMA = T.StructType([
 
 def paid_vs_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and trial counts per month, exported as a CSV report."""
-    report = R.paid_vs_trials(live_rollup(spark, data_dir))
+    report = R.paid_vs_trials(touches_by(spark, data_dir, "transaction_type"))
     return _export(spark, report, "paid_vs_trials", ["month"], PAID_VS_TRIALS_SCHEMA)
 
 
@@ -245,7 +252,7 @@ SELECT program_year, month, COUNT(*) AS subs FROM touches GROUP BY ALL"""
 
 def active_by_program_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per program year and month."""
-    return R.by_dimension(live_rollup(spark, data_dir), "program_year")
+    return touches_by(spark, data_dir, "program_year").select("program_year", "month", "subs")
 
 
 ACTIVE_BY_UNIVERSITY_MONTH_SQL = "WITH" + TOUCHES_CTE + """
@@ -256,7 +263,7 @@ FROM touches t LEFT JOIN universities v ON t.university_id = v.id GROUP BY ALL""
 def active_by_university_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per university and month, with the school name
     (NULL for a NULL or unknown university)."""
-    counts = R.by_dimension(live_rollup(spark, data_dir), "university_id")
+    counts = touches_by(spark, data_dir, "university_id")
     names = university_names(read_table(spark, data_dir, "universities"))
     return (counts.join(names, "university_id", "left")
             .select("university_id", F.col("name").alias("school"), "month", "subs"))
@@ -269,7 +276,7 @@ FROM touches t JOIN universities v ON t.university_id = v.id GROUP BY ALL"""
 
 def active_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per university country (as stored) and month."""
-    counts = R.by_dimension(live_rollup(spark, data_dir), "university_id")
+    counts = touches_by(spark, data_dir, "university_id")
     countries = university_names(read_table(spark, data_dir, "universities"), ("country",))
     return (counts.join(countries, "university_id")
             .groupBy("country", "month").agg(F.sum("subs").alias("subs")))
@@ -284,7 +291,7 @@ FROM touches GROUP BY month"""
 
 def paid_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of active subscriptions that are paid, per month."""
-    return R.paid_share_by_month(live_rollup(spark, data_dir))
+    return R.paid_share_by_month(touches_by(spark, data_dir, "transaction_type"))
 
 
 TOP_UNIVERSITIES_BY_MONTH_SQL = "WITH" + TOUCHES_CTE + """,
@@ -297,7 +304,7 @@ SELECT month, rank, university_id, subs FROM r WHERE rank <= 10"""
 
 def top_universities_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten universities with the most active subscriptions each month."""
-    counts = R.by_dimension(live_rollup(spark, data_dir), "university_id")
+    counts = touches_by(spark, data_dir, "university_id")
     return R.top_by_month(counts, "university_id", 10)
 
 
@@ -310,7 +317,8 @@ FROM t LEFT JOIN t p ON p.month = t.month - INTERVAL 12 MONTH"""
 
 def year_over_year_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per month against the same month a year before."""
-    return R.year_over_year(R.total_by_month(live_rollup(spark, data_dir)))
+    totals = touches_by(spark, data_dir).select("month", F.col("subs").alias("total_subs"))
+    return R.year_over_year(totals)
 
 
 ACTIVE_SUBSCRIBERS_BY_MONTH_SQL = "WITH" + TOUCHES_CTE + """
