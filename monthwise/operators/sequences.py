@@ -49,10 +49,13 @@ def prefix_sums(events: DataFrame, weights, key: str = "user_id") -> DataFrame:
                                      for w in weights]))
 
 
-def _events(df: DataFrame, t, r: int, probe: bool, weights: dict, key: str = "user_id"):
-    return df.select(key, t.alias("t"), F.lit(r).alias("r"), F.lit(probe).alias("probe"),
-                     *[F.lit(0).cast("bigint").alias(w) if v is None else v.cast("bigint").alias(w)
-                       for w, v in weights.items()])
+def _events(df: DataFrame, specs, weights, key: str = "user_id") -> DataFrame:
+    """Timeline events from one pass over ``df``: each spec ``(t, r, probe,
+    {weight: value})`` gives one event per row; unnamed weights are 0."""
+    structs = [F.struct(t.alias("t"), F.lit(r).alias("r"), F.lit(probe).alias("probe"),
+                        *[(vals.get(w, F.lit(0))).cast("bigint").alias(w) for w in weights])
+               for t, r, probe, vals in specs]
+    return df.select(key, F.explode(F.array(*structs)).alias("e")).select(key, "e.*")
 
 
 def _valid_terms(subs: DataFrame) -> DataFrame:
@@ -72,11 +75,9 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     part. Only subscriptions with at least one overlap are returned.
     """
     terms = _valid_terms(subs).select("id", "user_id", "term_start", "term_end")
-    one = F.lit(1)
-    events = (_events(terms, F.col("term_start"), 0, False, {"a": one, "b": None})
-              .unionByName(_events(terms, F.col("term_end"), 1, True, {"a": None, "b": None}))
-              .unionByName(_events(terms, F.col("term_start"), 2, True, {"a": None, "b": None}))
-              .unionByName(_events(terms, F.col("term_end"), 3, False, {"a": None, "b": one})))
+    start, end, one = F.col("term_start"), F.col("term_end"), F.lit(1)
+    events = _events(terms, [(start, 0, False, {"a": one}), (end, 1, True, {}),
+                             (start, 2, True, {}), (end, 3, False, {"b": one})], ["a", "b"])
     sums = prefix_sums(events, ["a", "b"])
     started = sums.where(F.col("r") == 1).select("user_id", F.col("t").alias("term_end"), "a")
     ended = sums.where(F.col("r") == 2).select("user_id", F.col("t").alias("term_start"), "b")
@@ -103,15 +104,15 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
                      F.count(F.lit(1)).alias("terms"),
                      F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
     # Probes come first at an instant, so both counts are strictly earlier.
-    events = (_events(by_start, F.col("t"), 0, True, {"s": None, "e": None})
-              .unionByName(_events(by_start, F.col("t"), 1, False,
-                                   {"s": F.col("terms"), "e": None}))
-              .unionByName(_events(terms, F.col("term_end") + gap, 1, False,
-                                   {"s": None, "e": F.lit(1)})))
+    t = F.col("t")
+    events = (_events(by_start, [(t, 0, True, {}), (t, 1, False, {"s": F.col("terms")})],
+                      ["s", "e"])
+              .unionByName(_events(terms, [(F.col("term_end") + gap, 1, False, {"e": F.lit(1)})],
+                                   ["s", "e"])))
     opens = (prefix_sums(events, ["s", "e"]).where(F.col("s") == F.col("e"))
              .select("user_id", "t"))
-    numbering = (_events(opens, F.col("t"), 0, False, {"opens": F.lit(1)})
-                 .unionByName(_events(by_start, F.col("t"), 1, True, {"opens": None})))
+    numbering = (_events(opens, [(t, 0, False, {"opens": F.lit(1)})], ["opens"])
+                 .unionByName(_events(by_start, [(t, 1, True, {})], ["opens"])))
     chain_no = prefix_sums(numbering, ["opens"]).select("user_id", "t",
                                                         F.col("opens").alias("chain"))
     return (by_start.join(chain_no, ["user_id", "t"])
