@@ -38,14 +38,37 @@ def months_between_starts(earlier, later) -> Column:
     return month_index(later) - month_index(earlier)
 
 
-def month_range(first, last) -> Column:
-    """Every first-of-month date from ``first`` to ``last``, both included."""
-    return F.sequence(col(first), col(last), F.expr("INTERVAL 1 MONTH"))
-
-
-def day_range(first, last) -> Column:
-    """Every date from ``first`` to ``last``, both included."""
-    return F.sequence(col(first), col(last), F.expr("INTERVAL 1 DAY"))
+def month_from_index(c) -> Column:
+    """Inverse of :func:`month_index`: the first day of that month."""
+    c = col(c)
+    return F.make_date(F.floor(c / F.lit(12)).cast("int"), (c % 12 + 1).cast("int"), F.lit(1))
+
+
+def explode_months(df, first, last, keep=(), name: str = "month"):
+    """One row per month from ``first`` to ``last`` (both included) for each
+    row of ``df``, with the ``keep`` columns; no rows when ``first`` is after
+    ``last``.
+
+    The months are generated as integer month numbers and turned into dates
+    afterwards, so nothing depends on the session time zone (a date
+    sequence with a month step goes through local midnight, which some
+    zones skip) and the work stays in generated code.
+    """
+    lo, hi = month_index(first), month_index(last)
+    tmp = "__month_number"
+    keep = list(keep)
+    return (df.select(*keep, F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias(tmp))
+            .select(*keep, month_from_index(tmp).alias(name)))
+
+
+def explode_days(df, first, last, keep=(), name: str = "day"):
+    """One row per date from ``first`` to ``last`` (both included) for each
+    row of ``df``; zone-free like :func:`explode_months`."""
+    lo, hi = F.unix_date(col(first)), F.unix_date(col(last))
+    tmp = "__day_number"
+    keep = list(keep)
+    return (df.select(*keep, F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias(tmp))
+            .select(*keep, F.date_from_unix_date(tmp).alias(name)))
 
 
 def days_between(start, end) -> Column:

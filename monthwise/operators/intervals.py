@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import day_of, day_range, month_of, month_range
+from monthwise.functions.calendar import day_of, explode_days, explode_months, month_of
 from monthwise.operators.joins import user_attributes
 
 USER_DIMENSIONS = ("university_id", "program_year")
@@ -46,8 +46,7 @@ def month_spine(subs: DataFrame) -> DataFrame:
     stored. No rows when the first month is after the last."""
     bounds = subs.agg(F.min(month_of("term_start")).alias("lo"),
                       F.max(month_of("term_end")).alias("hi"))
-    return (bounds.where(F.col("lo") <= F.col("hi"))
-            .select(F.explode(month_range("lo", "hi")).alias("month")))
+    return explode_months(bounds, "lo", "hi")
 
 
 def subscription_months(subs: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,10 +57,9 @@ def subscription_months(subs: DataFrame, users: DataFrame) -> DataFrame:
                     "term_end", "transaction_type")
     joined = with_month_bounds(s).join(
         user_attributes(users, USER_DIMENSIONS), "user_id")
-    return joined.select(
-        "subscription_id", "user_id", "university_id", "program_year",
-        "term_start", "term_end", "transaction_type",
-        F.explode(month_range("first_month", "last_month")).alias("month"))
+    return explode_months(joined, "first_month", "last_month",
+                          ["subscription_id", "user_id", "university_id", "program_year",
+                           "term_start", "term_end", "transaction_type"])
 
 
 def _split_dims(dims, users: DataFrame | None):
@@ -82,8 +80,7 @@ def shapes_with_users(subs: DataFrame, users: DataFrame | None, dims) -> DataFra
 
 
 def _explode_counts(shapes: DataFrame, dims) -> DataFrame:
-    return (shapes.select(*dims, "terms",
-                          F.explode(month_range("first_month", "last_month")).alias("month"))
+    return (explode_months(shapes, "first_month", "last_month", [*dims, "terms"])
             .groupBy(*dims, "month").agg(F.sum("terms").alias("subs")))
 
 
@@ -102,11 +99,10 @@ def _sweep_counts(shapes: DataFrame, dims) -> DataFrame:
         *dims, "month",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("subs"),
         F.lead("month").over(w).alias("next_month"))
-    return (runs.where(F.col("subs") > 0)
-            .select(*dims,
-                    F.explode(month_range("month", F.add_months("next_month", -1)))
-                    .alias("month"),
-                    "subs"))
+    active = runs.where(F.col("subs") > 0).withColumn(
+        "until", F.add_months("next_month", -1))
+    return explode_months(active, "month", "until", [*dims, "subs"]).select(
+        *dims, "month", "subs")
 
 
 def _range_counts(shapes: DataFrame, dims, spine: DataFrame) -> DataFrame:
@@ -166,8 +162,7 @@ def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None,
     """
     shapes = shapes_with_users(subs, users, ["user_id"]) if users is not None \
         else term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    months = shapes.select("user_id", F.explode(month_range("first_month", "last_month"))
-                           .alias("month"))
+    months = explode_months(shapes, "first_month", "last_month", ["user_id"])
     if approximate:
         return months.groupBy("month").agg(
             F.approx_count_distinct("user_id", rsd).cast("double").alias("subscribers"))
@@ -179,8 +174,7 @@ def active_months_per_user(subs: DataFrame) -> DataFrame:
     """Distinct ``(user_id, month)`` pairs in which a user has a touching
     subscription; NULL users are left out."""
     shapes = term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    return (shapes.select("user_id", F.explode(month_range("first_month", "last_month"))
-                          .alias("month")).distinct())
+    return explode_months(shapes, "first_month", "last_month", ["user_id"]).distinct()
 
 
 def active_count(subs: DataFrame, month) -> DataFrame:
@@ -213,6 +207,7 @@ def active_by_day(subs: DataFrame) -> DataFrame:
         "day",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("active"),
         F.lead("day").over(w).alias("next_day"))
-    return (runs.where(F.col("active") > 0)
-            .select(F.explode(day_range("day", F.date_sub("next_day", 1))).alias("day"),
-                    F.col("active").cast("bigint").alias("active")))
+    active = (runs.where(F.col("active") > 0)
+              .select("day", F.date_sub("next_day", 1).alias("until"),
+                      F.col("active").cast("bigint").alias("active")))
+    return explode_days(active, "day", "until", ["active"]).select("day", "active")

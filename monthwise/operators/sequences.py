@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import month_index, month_of, month_range, months_between_starts
+from monthwise.functions.calendar import explode_months, month_index, month_of, months_between_starts
 from monthwise.operators.intervals import active_months_per_user, term_shapes
 from monthwise.schemas import FREE_TRIAL, PAID
 
@@ -148,9 +148,9 @@ def lapsed_users(subs: DataFrame) -> DataFrame:
     w = Window.orderBy("month")
     runs = overall.select("month", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))
                           .alias("cover"), F.lead("month").over(w).alias("next_month"))
-    months = (runs.where(F.col("cover") > 0)
-              .select(F.explode(month_range(F.add_months("month", 1), "next_month"))
-                      .alias("month")))
+    months = explode_months(
+        runs.where(F.col("cover") > 0).select(F.add_months("month", 1).alias("first"),
+                                              "next_month"), "first", "next_month")
     return (months.join(lapsed, "month", "left")
             .select("month", F.coalesce("lapsed", F.lit(0).cast("bigint")).alias("lapsed")))
 

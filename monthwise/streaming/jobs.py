@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthwise.functions.calendar import day_of, event_time, month_range, wall_clock
+from monthwise.functions.calendar import day_of, event_time, explode_months, wall_clock
 from monthwise.operators.cleaning import SUBSCRIPTION_COLUMNS, clean_subscriptions
 from monthwise.operators.intervals import USER_DIMENSIONS, with_month_bounds
 from monthwise.operators.joins import user_attributes
@@ -46,8 +46,7 @@ def rollup_stream(subs_stream: DataFrame, users: DataFrame, dims=ROLLUP_DIMS) ->
     joined = with_month_bounds(subs_stream.select("user_id", "term_start", "term_end",
                                                   "transaction_type")) \
         .join(user_attributes(users, user_dims), "user_id")
-    months = joined.select(*dims, F.explode(month_range("first_month", "last_month"))
-                           .alias("month"))
+    months = explode_months(joined, "first_month", "last_month", dims)
     return months.groupBy(*dims, "month").agg(F.count(F.lit(1)).alias("subs"))
 
 
