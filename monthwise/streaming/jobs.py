@@ -119,24 +119,25 @@ def merge_changes(feed_stream: DataFrame, initial: DataFrame, state_table: str,
     return _start(writer, trigger)
 
 
-def feed_counts_by_day(feed_stream: DataFrame, late_limit: str = "30 days") -> DataFrame:
+def feed_counts_by_day(feed_stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
     """Distinct changes per arrival day and operation.
 
-    Repeated deliveries are dropped by ``feed_seq``; the de-duplication state
-    keeps each sequence number until the event-time watermark passes it,
-    ``late_limit`` behind the latest arrival seen. A change arriving later
-    than that is dropped; within it, out-of-order and days-late changes
-    count in their own day.
+    Repeated deliveries are dropped by ``feed_seq``. A repeat comes shortly
+    after the original, so the de-duplication state keeps each sequence
+    number for ``repeat_window`` of arrival (processing) time and then
+    forgets it; state stays bounded by the arrival rate. Nothing is dropped
+    for its ``received_at``: a change that comes days or months late still
+    counts in its own day.
     """
-    deduped = (feed_stream.withColumn("__event", event_time("received_at"))
-               .withWatermark("__event", late_limit)
+    deduped = (feed_stream.withColumn("__arrived", F.current_timestamp())
+               .withWatermark("__arrived", repeat_window)
                .dropDuplicatesWithinWatermark(["feed_seq"]))
     return (deduped.groupBy(day_of("received_at").alias("day"), "op")
             .agg(F.count(F.lit(1)).alias("changes")))
 
 
 def count_feed_by_day(feed_stream: DataFrame, table: str, checkpoint: str,
-                      late_limit: str = "30 days", trigger: dict | None = None) -> StreamingQuery:
+                      repeat_window: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
     """Keep per-day change counts stored, updated as the feed arrives.
 
     Counts are one row per day and operation; each batch publishes them all
@@ -145,7 +146,7 @@ def count_feed_by_day(feed_stream: DataFrame, table: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         snapshot.publish(batch, table)
 
-    writer = (feed_counts_by_day(feed_stream, late_limit).writeStream.outputMode("complete")
+    writer = (feed_counts_by_day(feed_stream, repeat_window).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return _start(writer, trigger)
 
