@@ -180,9 +180,9 @@ def trial_conversion(subs: DataFrame) -> DataFrame:
         .select("user_id", "term_start")
     last_paid = (with_user.where(F.col("transaction_type") == PAID).groupBy("user_id")
                  .agg(F.max("term_start").alias("last_paid_start")))
-    judged = trials.join(last_paid, "user_id", "left").withColumn(
+    triaged = trials.join(last_paid, "user_id", "left").withColumn(
         "converted", F.coalesce(F.col("last_paid_start") >= F.col("term_start"), F.lit(False)))
-    return (judged.groupBy(month_of("term_start").alias("month"))
+    return (triaged.groupBy(month_of("term_start").alias("month"))
             .agg(F.count(F.lit(1)).alias("trials"),
                  F.count_if("converted").alias("converted"))
             .withColumn("conversion_rate", F.col("converted") / F.col("trials")))

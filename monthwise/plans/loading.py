@@ -224,13 +224,13 @@ def quarantine_raw_subscriptions(spark: SparkSession, data_dir: str) -> DataFram
     reason. Returns the quarantine."""
     known = known_user_ids(read_table(spark, data_dir, "users"),
                            read_table(spark, data_dir, "users_raw"))
-    judged = quarantine_subscriptions(read_table(spark, data_dir, "subscriptions_raw"), known)
-    return _lenient(spark, judged, cleaning.clean_subscriptions, "subscriptions")
+    triaged = quarantine_subscriptions(read_table(spark, data_dir, "subscriptions_raw"), known)
+    return _lenient(spark, triaged, cleaning.clean_subscriptions, "subscriptions")
 
 
-def _lenient(spark, judged: DataFrame, clean, table: str) -> DataFrame:
-    staged_path = fresh_output_path(spark, "staging", f"judged_{table}")
-    judged.write.parquet(staged_path)
+def _lenient(spark, triaged: DataFrame, clean, table: str) -> DataFrame:
+    staged_path = fresh_output_path(spark, "staging", f"triaged_{table}")
+    triaged.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     good = clean(staged.where(F.col("reason").isNull()).drop("reason"))
     snapshot.publish(good, output_path(spark, "tables", table))
@@ -263,9 +263,9 @@ def quarantine_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient load of the user export: good rows, cleaned, become the users
     table; bad rows go to a quarantine table with their reason. Returns the
     quarantine."""
-    judged = quarantine_users(read_table(spark, data_dir, "users_raw"),
+    triaged = quarantine_users(read_table(spark, data_dir, "users_raw"),
                               read_table(spark, data_dir, "universities"))
-    return _lenient(spark, judged, cleaning.clean_users, "users")
+    return _lenient(spark, triaged, cleaning.clean_users, "users")
 
 
 # --- end to end -------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the plans."""
+"""SQL fragments shared by the statements of what the jobs return."""
 
 # Each (subscription, touched month) of subscriptions whose user exists,
 # with the user's university and program year.
