@@ -186,3 +186,33 @@ def trial_conversion(subs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trials"),
                  F.count_if("converted").alias("converted"))
             .withColumn("conversion_rate", F.col("converted") / F.col("trials")))
+
+
+def paid_renewals(subs: DataFrame, grace: str = "1 day") -> DataFrame:
+    """Per month of term end: paid terms ending, how many the same user
+    renewed, and the rate.
+
+    A paid term is renewed when the user has another paid term starting
+    after it starts and no later than ``grace`` after it ends. With C(t) the
+    user's paid starts at or before t, that is C(end + grace) > C(start):
+    two probes into one pass of prefix sums, with no pairs formed.
+    """
+    grace_iv = F.expr(f"INTERVAL {grace}")
+    paid = _valid_terms(subs).where(F.col("transaction_type") == PAID) \
+        .select("user_id", "term_start", "term_end")
+    reach = F.col("term_end") + grace_iv
+    events = _events(paid, [(F.col("term_start"), 0, False, {"starts": F.lit(1)}),
+                            (F.col("term_start"), 1, True, {}), (reach, 1, True, {})],
+                     ["starts"])
+    counts = prefix_sums(events, ["starts"]).select("user_id", "t", "starts")
+    at_start = counts.select("user_id", F.col("t").alias("term_start"),
+                             F.col("starts").alias("c_start"))
+    at_reach = counts.select("user_id", F.col("t").alias("reach"),
+                             F.col("starts").alias("c_reach"))
+    probed_terms = (paid.withColumn("reach", reach)
+                    .join(at_start, ["user_id", "term_start"])
+                    .join(at_reach, ["user_id", "reach"]))
+    return (probed_terms.groupBy(month_of("term_end").alias("month"))
+            .agg(F.count(F.lit(1)).alias("ended"),
+                 F.count_if(F.col("c_reach") > F.col("c_start")).alias("renewed"))
+            .withColumn("renewal_rate", F.col("renewed") / F.col("ended")))

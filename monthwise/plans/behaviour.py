@@ -169,3 +169,22 @@ def approx_users_by_university(spark: SparkSession, data_dir: str) -> DataFrame:
     return (payers.join(users, "user_id").where(F.col("university_id").isNotNull())
             .groupBy("university_id")
             .agg(F.approx_count_distinct("user_id", 0.01).cast("double").alias("paying_users")))
+
+
+PAID_RENEWAL_RATE_BY_MONTH_SQL = """
+WITH p AS (SELECT * FROM subscriptions
+           WHERE user_id IS NOT NULL AND transaction_type = 'PAID' AND term_start <= term_end),
+r AS (SELECT a.term_end,
+             EXISTS (SELECT 1 FROM p b WHERE b.user_id = a.user_id AND b.term_start > a.term_start
+                     AND b.term_start <= a.term_end + INTERVAL 1 DAY) AS renewed
+      FROM p a)
+SELECT CAST(date_trunc('month', term_end) AS DATE) AS month, COUNT(*) AS ended,
+       COUNT(*) FILTER (WHERE renewed) AS renewed,
+       COUNT(*) FILTER (WHERE renewed) / COUNT(*) AS renewal_rate
+FROM r GROUP BY 1"""
+
+
+def paid_renewal_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the paid terms ending each month, how many the same user renewed
+    with a paid term starting no later than one day after the end."""
+    return sequences.paid_renewals(_subs(spark, data_dir))

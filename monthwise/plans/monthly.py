@@ -363,3 +363,17 @@ FROM e GROUP BY month"""
 def starts_and_ends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms starting and terms ending in each month."""
     return R.starts_and_ends_by_month(read_table(spark, data_dir, "subscriptions"))
+
+
+ACTIVE_BY_STATE_MONTH_SQL = "WITH" + TOUCHES_CTE + """
+SELECT v.country, v.state, t.month, COUNT(*) AS subs
+FROM touches t JOIN universities v ON t.university_id = v.id GROUP BY ALL"""
+
+
+def active_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active subscriptions per university country and state (as stored,
+    NULL and empty apart) and month."""
+    counts = touches_by(spark, data_dir, "university_id")
+    places = university_names(read_table(spark, data_dir, "universities"), ("country", "state"))
+    return (counts.join(places, "university_id")
+            .groupBy("country", "state", "month").agg(F.sum("subs").alias("subs")))
