@@ -153,21 +153,30 @@ def monthly_rollup(subs: DataFrame, users: DataFrame,
 
 
 def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None,
-                            approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+                            approximate: bool = False, rsd: float = 0.01,
+                            exact_below: int = 2_000) -> DataFrame:
     """Distinct users with a subscription touching each month.
 
     ``approximate`` counts with HyperLogLog++ sketches merged per month,
     which never shuffles the (user, month) pairs; ``rsd`` is the relative
-    standard deviation of the estimate.
+    standard deviation of the estimate. Sketches can be off by a whole user
+    for tiny counts, so months estimated below ``exact_below`` are recounted
+    exactly; there are at most as many of them as calendar months, and
+    only their pairs are de-duplicated.
     """
     shapes = shapes_with_users(subs, users, ["user_id"]) if users is not None \
         else term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
     months = explode_months(shapes, "first_month", "last_month", ["user_id"])
-    if approximate:
-        return months.groupBy("month").agg(
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("subscribers"))
-    return (months.distinct().groupBy("month")
-            .agg(F.count(F.lit(1)).alias("subscribers")))
+    if not approximate:
+        return (months.distinct().groupBy("month")
+                .agg(F.count(F.lit(1)).alias("subscribers")))
+    estimates = months.groupBy("month").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    small = estimates.where(F.col("estimate") < exact_below).select("month")
+    exact = (months.join(F.broadcast(small), "month").distinct().groupBy("month")
+             .agg(F.count(F.lit(1)).alias("exact")))
+    return (estimates.join(exact, "month", "left")
+            .select("month", F.coalesce("exact", "estimate").cast("double").alias("subscribers")))
 
 
 def active_months_per_user(subs: DataFrame) -> DataFrame:

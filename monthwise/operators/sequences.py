@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.calendar import explode_months, month_index, month_of, months_between_starts
 from monthwise.operators.intervals import active_months_per_user, term_shapes
 from monthwise.schemas import FREE_TRIAL, PAID
+from monthwise.session import cut_lineage
 
 
 def prefix_sums(events: DataFrame, weights, key: str = "user_id") -> DataFrame:
@@ -78,7 +79,7 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     start, end, one = F.col("term_start"), F.col("term_end"), F.lit(1)
     events = _events(terms, [(start, 0, False, {"a": one}), (end, 1, True, {}),
                              (start, 2, True, {}), (end, 3, False, {"b": one})], ["a", "b"])
-    sums = prefix_sums(events, ["a", "b"])
+    sums = cut_lineage(prefix_sums(events, ["a", "b"]))
     started = sums.where(F.col("r") == 1).select("user_id", F.col("t").alias("term_end"), "a")
     ended = sums.where(F.col("r") == 2).select("user_id", F.col("t").alias("term_start"), "b")
     return (terms.join(started, ["user_id", "term_end"])
@@ -109,8 +110,8 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
                       ["s", "e"])
               .unionByName(_events(terms, [(F.col("term_end") + gap, 1, False, {"e": F.lit(1)})],
                                    ["s", "e"])))
-    opens = (prefix_sums(events, ["s", "e"]).where(F.col("s") == F.col("e"))
-             .select("user_id", "t"))
+    opens = cut_lineage(prefix_sums(events, ["s", "e"]).where(F.col("s") == F.col("e"))
+                        .select("user_id", "t"))
     numbering = (_events(opens, [(t, 0, False, {"opens": F.lit(1)})], ["opens"])
                  .unionByName(_events(by_start, [(t, 1, True, {})], ["opens"])))
     chain_no = prefix_sums(numbering, ["opens"]).select("user_id", "t",
@@ -204,7 +205,7 @@ def paid_renewals(subs: DataFrame, grace: str = "1 day") -> DataFrame:
     events = _events(paid, [(F.col("term_start"), 0, False, {"starts": F.lit(1)}),
                             (F.col("term_start"), 1, True, {}), (reach, 1, True, {})],
                      ["starts"])
-    counts = prefix_sums(events, ["starts"]).select("user_id", "t", "starts")
+    counts = cut_lineage(prefix_sums(events, ["starts"]).select("user_id", "t", "starts"))
     at_start = counts.select("user_id", F.col("t").alias("term_start"),
                              F.col("starts").alias("c_start"))
     at_reach = counts.select("user_id", F.col("t").alias("reach"),

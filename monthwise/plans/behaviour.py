@@ -157,18 +157,20 @@ def approx_term_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_users_by_university(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct paying users per university.
+    """Distinct paying users per university, as a double.
 
-    Paying user ids are de-duplicated first; the map-side partial aggregate
-    turns an account with millions of terms into one row per task, and the
-    de-duplicated ids stay partitioned by user for the join.
+    Paying user ids are de-duplicated before the join: the map-side partial
+    aggregate turns an account with millions of terms into one row per task,
+    and the ids stay partitioned by user for the join. Counting the
+    de-duplicated ids is then exact at no extra cost, so no sketch is used;
+    a sketch would also miscount tiny universities.
     """
     payers = (_subs(spark, data_dir).where(F.col("transaction_type") == PAID)
               .select("user_id").where(F.col("user_id").isNotNull()).distinct())
     users = user_attributes(read_table(spark, data_dir, "users"), ["university_id"])
     return (payers.join(users, "user_id").where(F.col("university_id").isNotNull())
             .groupBy("university_id")
-            .agg(F.approx_count_distinct("user_id", 0.01).cast("double").alias("paying_users")))
+            .agg(F.count(F.lit(1)).cast("double").alias("paying_users")))
 
 
 PAID_RENEWAL_RATE_BY_MONTH_SQL = """

@@ -74,3 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder")
     sc.setCheckpointDir(checkpoint)
     return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Write ``df`` to the cluster's checkpoint folder and continue from it.
+
+    A long chain of shuffles then restarts from the written copy, not from
+    the source tables, when executors and their shuffle files are lost.
+    Runs a job now; the folder comes from ``spark.checkpoint.dir``.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

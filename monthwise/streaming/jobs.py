@@ -78,12 +78,20 @@ def merge_into_state(state: DataFrame, changes: DataFrame, key: str = "id") -> D
     that set them, and a tombstone for a delete. The greatest ``feed_seq``
     wins, so a change that arrives after a later-numbered one for the same
     id never overrides it, and folding a batch twice changes nothing.
+
+    Only ids the batch touches are regrouped; the rest of the state passes
+    through an anti-join against the batch's ids, which adaptive execution
+    broadcasts when the batch is small, so the state is not shuffled.
     """
     latest = latest_changes(changes.select("feed_seq", "op", *SUBSCRIPTION_COLUMNS), key)
     incoming = latest.select(*SUBSCRIPTION_COLUMNS, "feed_seq",
                              (F.col("op") == DELETE).alias("deleted"))
-    return latest_per_key(state.select(*STATE_COLUMNS).unionByName(incoming), key,
-                          "feed_seq").select(*STATE_COLUMNS)
+    touched = incoming.select(key)
+    state = state.select(*STATE_COLUMNS)
+    untouched = state.join(touched, key, "left_anti")
+    contenders = state.join(touched, key, "left_semi").unionByName(incoming)
+    winners = latest_per_key(contenders, key, "feed_seq").select(*STATE_COLUMNS)
+    return untouched.unionByName(winners)
 
 
 def initial_state(table: DataFrame) -> DataFrame:
