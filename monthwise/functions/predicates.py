@@ -58,6 +58,19 @@ def equals_if_given(column: str, value) -> list[Column]:
     return [] if value is None else [F.col(column) == F.lit(value)]
 
 
+def dashboard_filters(start=None, end=None, university_id=None, program_year=None,
+                      *, dates: str = "month") -> Column:
+    """The dashboard's four optional filters, ANDed; TRUE when none is given.
+
+    Values are typed literals, never pasted text. ``dates="month"`` compares
+    the bounds with a first-of-month ``month`` column; ``dates="term"``
+    keeps terms wholly inside the range. ``0`` is a real university id.
+    """
+    ranges = month_in_range(start, end) if dates == "month" else term_within(start, end)
+    return all_of(ranges + equals_if_given("university_id", university_id)
+                  + equals_if_given("program_year", program_year))
+
+
 def active_in(month, term_start: str = "term_start",
               term_end: str = "term_end") -> Column:
     """The term touches the calendar month holding ``month``.

@@ -18,6 +18,15 @@ USER_COLUMNS = ("id", "name", "program_year", "university_id", "created_at", "up
 SUBSCRIPTION_COLUMNS = ("id", "user_id", "term_start", "term_end", "transaction_type")
 
 
+def drop_column_at(df: DataFrame, index: int) -> DataFrame:
+    """Drop the field at a zero-based position, whatever its name; for
+    exports whose header repeats a name."""
+    names = df.columns
+    renamed = df.toDF(*[f"__field_{i}" for i in range(len(names))])
+    return renamed.select(*[F.col(f"__field_{i}").alias(n)
+                            for i, n in enumerate(names) if i != index])
+
+
 def drop_repeated_field(raw: DataFrame, repeated: str = "created_at_2") -> DataFrame:
     """Drop the second copy of a repeated export field; the first is kept."""
     return raw.drop(repeated)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.predicates import all_of, equals_if_given, month_in_range
+from monthwise.functions.predicates import dashboard_filters
 from monthwise.schemas import FREE_TRIAL, PAID
 
 _INT_MAX = 2_147_483_647
@@ -73,10 +73,8 @@ def subs_over_time(rollup: DataFrame, start=None, end=None, university_id=None,
     Date bounds are compared with the first of each month. ``total`` is an
     int; a sum beyond int range fails.
     """
-    preds = (month_in_range(start, end)
-             + equals_if_given("university_id", university_id)
-             + equals_if_given("program_year", program_year))
-    return (rollup.where(all_of(preds)).groupBy("month")
+    filters = dashboard_filters(start, end, university_id, program_year)
+    return (rollup.where(filters).groupBy("month")
             .agg(strict_int(F.sum("subs"), "total").alias("total"))
             .orderBy("month")
             .select(F.col("month").cast("string").alias("date"), "total"))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -33,7 +34,7 @@ def new_version_name() -> str:
 
 def list_versions(spark: SparkSession, table: str) -> list[str]:
     """Committed versions of a table, oldest first."""
-    fs, jpath = _fs(spark, table)
+    fs, jpath = filesystem(spark, table)
     if not fs.exists(jpath):
         return []
     names = []

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.sources.snapshot import _fs
+from monthwise.sources.snapshot import filesystem
 from monthwise.sources.tables import table_path
 
 
@@ -17,7 +17,7 @@ def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger:
     A folder is watched for new files. A single file is read through its
     folder with a file-name filter, so its neighbours are ignored.
     """
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

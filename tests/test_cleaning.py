@@ -85,3 +85,10 @@ def test_row_count_rides_along_with_the_write(spark, tmp_path):
     observed, obs = cleaning.count_rows(df)
     write_csv(observed, str(tmp_path / "out"))
     assert obs.get["rows"] == 25
+
+
+def test_drop_column_at_uses_position_not_name(spark):
+    df = spark.createDataFrame([(1, "a", "b", 2)], "x long, c string, c2 string, y long") \
+        .toDF("x", "c", "c", "y")
+    out = cleaning.drop_column_at(df, 2)
+    assert out.columns == ["x", "c", "y"] and tuple(out.first()) == (1, "a", 2)
