@@ -157,26 +157,32 @@ def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None,
                             exact_below: int = 2_000) -> DataFrame:
     """Distinct users with a subscription touching each month.
 
-    ``approximate`` counts with HyperLogLog++ sketches merged per month,
-    which never shuffles the (user, month) pairs; ``rsd`` is the relative
-    standard deviation of the estimate. Sketches can be off by a whole user
-    for tiny counts, so months estimated below ``exact_below`` are recounted
-    exactly; there are at most as many of them as calendar months, and
-    only their pairs are de-duplicated.
+    ``approximate`` estimates large months with HyperLogLog++ sketches
+    merged per month, which never shuffles their (user, month) pairs;
+    ``rsd`` is the relative standard deviation. Months are sorted first by
+    their touch count, an upper bound on their users that the sweep gives
+    cheaply: months under ``exact_below`` touches are counted exactly (a
+    sketch can be off by a whole user there), so only busy months carry a
+    sketch and sparse far-future months cost nothing.
     """
     shapes = shapes_with_users(subs, users, ["user_id"]) if users is not None \
         else term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    months = explode_months(shapes, "first_month", "last_month", ["user_id"])
     if not approximate:
+        months = explode_months(shapes, "first_month", "last_month", ["user_id"])
         return (months.distinct().groupBy("month")
                 .agg(F.count(F.lit(1)).alias("subscribers")))
-    estimates = months.groupBy("month").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select("month")
-    exact = (months.join(F.broadcast(small), "month").distinct().groupBy("month")
-             .agg(F.count(F.lit(1)).alias("exact")))
-    return (estimates.join(exact, "month", "left")
-            .select("month", F.coalesce("exact", "estimate").cast("double").alias("subscribers")))
+    # One row per calendar month, so both month lists broadcast safely.
+    touches = _sweep_counts(shapes, [])
+    busy = touches.where(F.col("subs") >= exact_below).select("month")
+    quiet = touches.where(F.col("subs") < exact_below).select("month")
+    sketched = (explode_months(shapes, "first_month", "last_month", ["user_id"])
+                .join(F.broadcast(busy), "month").groupBy("month")
+                .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("subscribers")))
+    counted = (shapes.join(F.broadcast(quiet), F.col("month").between(
+        F.col("first_month"), F.col("last_month")))
+        .select("user_id", "month").distinct().groupBy("month")
+        .agg(F.count(F.lit(1)).cast("double").alias("subscribers")))
+    return sketched.unionByName(counted)
 
 
 def active_months_per_user(subs: DataFrame) -> DataFrame:
