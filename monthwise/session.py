@@ -22,16 +22,38 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(executor_cores_total: int) -> dict[str, str]:
+    """Settings for a large cluster with ``executor_cores_total`` task slots.
+
+    Scans read splits of up to 256 MB; shuffles start with a few partitions
+    per slot and adaptive execution coalesces them toward 128 MB, so a
+    partition fits comfortably in an executor's memory whatever the input
+    size; skewed join partitions above 256 MB are split.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(max(200, 3 * executor_cores_total)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(app_name: str = "monthwise", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  executor_cores_total: int | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults.
 
-    On a cluster, leave ``master`` unset and let the launcher decide.
+    On a cluster, leave ``master`` unset and let the launcher decide, and
+    pass ``executor_cores_total`` to size partitions (see
+    :func:`cluster_conf`).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = cluster_conf(executor_cores_total) if executor_cores_total else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -89,3 +89,27 @@ def test_feed_counts_survive_restart_and_count_repeats_once(spark, tiny_dir, tmp
         key = (r.received_at.date(), r.op)
         want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_hourly_new_subscriptions_drop_changes_behind_the_watermark(spark, tmp_path):
+    t = dt.datetime(2025, 8, 1, 10, 0)
+    h = dt.timedelta(hours=1)
+
+    def change(seq, at, sid, op="upsert"):
+        return (seq, at, op, sid, 5, t, t, "PAID")
+
+    first = [change(1, t + dt.timedelta(minutes=5), 100), change(2, t + dt.timedelta(minutes=6), 100),
+             change(3, t + dt.timedelta(minutes=7), 1), change(4, t + 5 * h, 101),
+             change(5, t + 5 * h, 102, "delete")]
+    # Arrives after the watermark has passed 10:00-11:00, so it is dropped.
+    late = [change(6, t + dt.timedelta(minutes=30), 103), change(7, t + 9 * h, 104)]
+    known = spark.createDataFrame([(1,)], "id long")
+    source, table, ckpt = (str(tmp_path / p) for p in ("feed", "out", "ckpt"))
+    land(spark.createDataFrame(first, SUBSCRIPTION_FEED), source, "a")
+    jobs.count_new_subscriptions(stream_files(spark, source + "/*", SUBSCRIPTION_FEED), known,
+                                 table, ckpt, trigger=ONE).awaitTermination()
+    land(spark.createDataFrame(late, SUBSCRIPTION_FEED), source, "b")
+    jobs.count_new_subscriptions(stream_files(spark, source + "/*", SUBSCRIPTION_FEED), known,
+                                 table, ckpt, trigger=ONE).awaitTermination()
+    got = {r.window_start: r.new_subscriptions for r in spark.read.parquet(table).collect()}
+    assert got == {t: 1, t + 5 * h: 1}
