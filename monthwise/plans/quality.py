@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.parsing import integer_id, lenient_truncated_id, truncated_id
+from monthwise.functions.parsing import integer_id, truncated_id
 from monthwise.operators import profiles
 from monthwise.operators import validation as V
 from monthwise.plans.loading import (CLEAN_SUBSCRIPTIONS_SQL, CLEAN_USERS_SQL,

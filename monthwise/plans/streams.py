@@ -11,7 +11,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthwise.plans.changes import APPLY_SUBSCRIPTION_CHANGES_SQL
 from monthwise.plans.loading import CLEAN_SUBSCRIPTIONS_SQL
@@ -62,14 +61,14 @@ STREAM_SUBSCRIPTION_CHANGES_SQL = APPLY_SUBSCRIPTION_CHANGES_SQL
 
 
 def stream_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into subscriptions continuously as it arrives."""
-    checkpoint, table = _folders(spark, "subscription_changes")
-    initial = read_table(spark, data_dir, "subscriptions")
-    _run(jobs.merge_changes(stream_table(spark, data_dir, "subscription_feed"), initial,
-                            table, checkpoint))
-    current = snapshot.current_version(spark, table)
-    state = spark.read.parquet(current) if current else jobs.initial_state(initial)
-    return jobs.current_table(state)
+    """Merge the change feed into subscriptions continuously as it arrives:
+    each batch lands in the change log, and the merged table is then stored
+    as a new version."""
+    checkpoint, out = _folders(spark, "subscription_changes")
+    log, table = posixpath.join(out, "log"), posixpath.join(out, "table")
+    base = read_table(spark, data_dir, "subscriptions")
+    _run(jobs.log_changes(stream_table(spark, data_dir, "subscription_feed"), log, checkpoint))
+    return spark.read.parquet(jobs.compact(spark, base, log, table))
 
 
 STREAM_FEED_COUNTS_BY_DAY_SQL = """

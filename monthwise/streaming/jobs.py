@@ -3,6 +3,8 @@ returns the started :class:`~pyspark.sql.streaming.StreamingQuery`."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from monthwise.functions.calendar import day_of, event_time, explode_months, wal
 from monthwise.operators.cleaning import SUBSCRIPTION_COLUMNS, clean_subscriptions
 from monthwise.operators.intervals import USER_DIMENSIONS, with_month_bounds
 from monthwise.operators.joins import user_attributes
-from monthwise.operators.merge import DELETE, UPSERT, latest_changes, latest_per_key
+from monthwise.operators.merge import DELETE, UPSERT, apply_changes, latest_changes
 from monthwise.sources import snapshot
 
 ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
@@ -68,65 +70,59 @@ def keep_rollup_current(subs_stream: DataFrame, users: DataFrame, snapshot_table
     return _start(writer, trigger)
 
 
-STATE_COLUMNS = (*SUBSCRIPTION_COLUMNS, "feed_seq", "deleted")
-
-
-def merge_into_state(state: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
-    """Fold a batch of changes into the table state.
-
-    The state keeps, per id, the values and the ``feed_seq`` of the change
-    that set them, and a tombstone for a delete. The greatest ``feed_seq``
-    wins, so a change that arrives after a later-numbered one for the same
-    id never overrides it, and folding a batch twice changes nothing.
-
-    Only ids the batch touches are regrouped; the rest of the state passes
-    through an anti-join against the batch's ids, which adaptive execution
-    broadcasts when the batch is small, so the state is not shuffled.
-    """
-    latest = latest_changes(changes.select("feed_seq", "op", *SUBSCRIPTION_COLUMNS), key)
-    incoming = latest.select(*SUBSCRIPTION_COLUMNS, "feed_seq",
-                             (F.col("op") == DELETE).alias("deleted"))
-    touched = incoming.select(key)
-    state = state.select(*STATE_COLUMNS)
-    untouched = state.join(touched, key, "left_anti")
-    contenders = state.join(touched, key, "left_semi").unionByName(incoming)
-    winners = latest_per_key(contenders, key, "feed_seq").select(*STATE_COLUMNS)
-    return untouched.unionByName(winners)
-
-
-def initial_state(table: DataFrame) -> DataFrame:
-    """State seeded from a loaded table: no change applied yet."""
-    return table.select(*SUBSCRIPTION_COLUMNS,
-                        F.lit(None).cast("bigint").alias("feed_seq"),
-                        F.lit(False).alias("deleted"))
-
+CHANGE_COLUMNS = ("feed_seq", "op", *SUBSCRIPTION_COLUMNS)
 
-def current_table(state: DataFrame) -> DataFrame:
-    """The table a state describes: rows not deleted, table columns only."""
-    return state.where(~F.col("deleted")).select(*SUBSCRIPTION_COLUMNS)
 
+def log_changes(feed_stream: DataFrame, log_path: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Merge the change feed into a change log as it arrives.
 
-def merge_changes(feed_stream: DataFrame, initial: DataFrame, state_table: str,
-                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge the change feed into the subscriptions table as it arrives.
-
-    Each micro-batch folds its changes into the latest state version and
-    publishes the result as a new version; the first batch starts from
-    ``initial``. Repeated deliveries, replays after a restart and changes
-    arriving out of order all leave the same final table.
+    Each micro-batch keeps the latest change per id within the batch and
+    writes it under ``<log_path>/batch=<id>``, replacing that folder, so a
+    batch replayed after a restart writes the same rows again. The work per
+    batch grows with the batch, not with the table. Use
+    :func:`merged_table` to read the table with every logged change applied,
+    and :func:`compact` to store it as the table's new version.
     """
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = snapshot.current_version(spark, state_table)
-        state = spark.read.parquet(current) if current else initial_state(initial)
-        snapshot.publish(merge_into_state(state, batch.where(F.col("op").isin(UPSERT, DELETE))),
-                         state_table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.where(F.col("op").isin(UPSERT, DELETE)).select(*CHANGE_COLUMNS)
+        (latest_changes(changes).write.mode("overwrite")
+         .parquet(posixpath.join(log_path, f"batch={batch_id}")))
 
     writer = (feed_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(fold))
+              .foreachBatch(write))
     return _start(writer, trigger)
 
 
+def logged_changes(spark, log_path: str) -> DataFrame | None:
+    """All committed changes of the log, or None before the first batch."""
+    fs, jpath = snapshot.filesystem(spark, log_path)
+    if not fs.exists(jpath):
+        return None
+    committed = [st.getPath().toString() for st in fs.listStatus(jpath)
+                 if st.isDirectory() and st.getPath().getName().startswith("batch=")
+                 and fs.exists(st.getPath().suffix("/" + snapshot.SUCCESS_MARKER))]
+    if not committed:
+        return None
+    return spark.read.option("basePath", log_path).parquet(*committed).select(*CHANGE_COLUMNS)
+
+
+def merged_table(spark, base: DataFrame, log_path: str) -> DataFrame:
+    """``base`` with every logged change applied: per id the change with the
+    greatest ``feed_seq`` wins, whatever batch or order it arrived in."""
+    changes = logged_changes(spark, log_path)
+    if changes is None:
+        return base.select(*SUBSCRIPTION_COLUMNS)
+    return apply_changes(base, changes)
+
+
+def compact(spark, base: DataFrame, log_path: str, table: str) -> str:
+    """Store the merged table as a new version of ``table``; readers switch
+    to it whole. Logged changes stay valid on top of it, since re-applying
+    the latest change of an id changes nothing."""
+    return snapshot.publish(merged_table(spark, base, log_path), table)
+
+
 def feed_counts_by_day(feed_stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
     """Distinct changes per arrival day and operation.
 

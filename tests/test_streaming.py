@@ -44,17 +44,24 @@ def test_change_stream_ignores_older_changes_arriving_late(spark, tmp_path):
                                      (3, 3, t, t, "PAID")],
                                     "id long, user_id long, term_start timestamp_ntz, "
                                     "term_end timestamp_ntz, transaction_type string")
-    source, state, ckpt = (str(tmp_path / p) for p in ("feed", "state", "ckpt"))
+    source, log, ckpt = (str(tmp_path / p) for p in ("feed", "log", "ckpt"))
+    assert jobs.merged_table(spark, initial, log).count() == 3
     land(spark.createDataFrame(newer, SUBSCRIPTION_FEED), source, "a")
     stream = stream_files(spark, source + "/*", SUBSCRIPTION_FEED)
-    jobs.merge_changes(stream, initial, state, ckpt, ONE).awaitTermination()
+    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
     land(spark.createDataFrame(older, SUBSCRIPTION_FEED), source, "b")
     stream = stream_files(spark, source + "/*", SUBSCRIPTION_FEED)
-    jobs.merge_changes(stream, initial, state, ckpt, ONE).awaitTermination()
-    got = jobs.current_table(snapshot.read_current(spark, state))
+    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
+    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
+    got = jobs.merged_table(spark, initial, log)
     want = merge.apply_changes(initial, spark.createDataFrame(newer + older, SUBSCRIPTION_FEED))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r.id: r.user_id for r in got.collect()} == {1: 7, 3: 3}
+    table = str(tmp_path / "table")
+    jobs.compact(spark, initial, log, table)
+    compacted = snapshot.read_current(spark, table)
+    again = jobs.merged_table(spark, compacted, log)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_rollup_stream_equals_batch_rollup(spark, tiny_dir, tmp_path):
