@@ -84,16 +84,24 @@ def _explode_counts(shapes: DataFrame, dims) -> DataFrame:
             .groupBy(*dims, "month").agg(F.sum("terms").alias("subs")))
 
 
-def _sweep_counts(shapes: DataFrame, dims) -> DataFrame:
-    # +terms in the first month, -terms in the month after the last; a
-    # running sum per group gives the active count from each change month
-    # until the next. Rows per group are bounded by the calendar.
-    deltas = (shapes.select(*dims, F.col("first_month").alias("month"),
-                            F.col("terms").alias("delta"))
-              .unionByName(shapes.select(*dims,
-                                         F.add_months("last_month", 1).alias("month"),
-                                         (-F.col("terms")).alias("delta")))
-              .groupBy(*dims, "month").agg(F.sum("delta").alias("delta")))
+def sweep_deltas(shapes: DataFrame, dims) -> DataFrame:
+    """Net change in active terms per ``dims`` and month: +terms in a
+    shape's first month, -terms in the month after its last. At most one
+    row per group and calendar month."""
+    dims = list(dims)
+    return (shapes.select(*dims, F.col("first_month").alias("month"),
+                          F.col("terms").alias("delta"))
+            .unionByName(shapes.select(*dims, F.add_months("last_month", 1).alias("month"),
+                                       (-F.col("terms")).alias("delta")))
+            .groupBy(*dims, "month").agg(F.sum("delta").alias("delta")))
+
+
+def expand_deltas(deltas: DataFrame, dims) -> DataFrame:
+    """Active count per ``dims`` and month from the net changes: a running
+    sum per group gives the count from each change month until the next.
+    The window holds one group's change months, a size bounded by the
+    calendar; months with no active term get no row."""
+    dims = list(dims)
     w = Window.partitionBy(*dims).orderBy("month")
     runs = deltas.select(
         *dims, "month",
@@ -105,6 +113,10 @@ def _sweep_counts(shapes: DataFrame, dims) -> DataFrame:
         *dims, "month", "subs")
 
 
+def _sweep_counts(shapes: DataFrame, dims) -> DataFrame:
+    return expand_deltas(sweep_deltas(shapes, dims), dims)
+
+
 def _range_counts(shapes: DataFrame, dims, spine: DataFrame) -> DataFrame:
     # The spine holds one row per calendar month, a size the calendar bounds.
     joined = shapes.join(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthwise.functions.calendar import day_of, event_time, explode_months, wall_clock
+from monthwise.functions.calendar import day_of, event_time, wall_clock
 from monthwise.operators.cleaning import SUBSCRIPTION_COLUMNS, clean_subscriptions
-from monthwise.operators.intervals import USER_DIMENSIONS, with_month_bounds
+from monthwise.operators.intervals import (USER_DIMENSIONS, expand_deltas, sweep_deltas,
+                                           with_month_bounds)
 from monthwise.operators.joins import user_attributes
 from monthwise.operators.merge import DELETE, UPSERT, apply_changes, latest_changes
 from monthwise.sources import snapshot
@@ -39,33 +40,37 @@ def ingest_subscriptions(raw_stream: DataFrame, table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def rollup_stream(subs_stream: DataFrame, users: DataFrame, dims=ROLLUP_DIMS) -> DataFrame:
-    """The monthly rollup as a streaming aggregation: arriving subscriptions
-    joined to the static user table, expanded into months and counted.
-    No watermark: a late subscription is never dropped. State holds one row
-    per group and month, a size bounded by the calendar and the groups."""
+def rollup_deltas_stream(subs_stream: DataFrame, users: DataFrame, dims=ROLLUP_DIMS) -> DataFrame:
+    """The rollup's net monthly changes as a streaming aggregation.
+
+    Arriving subscriptions are joined to the static user table, and each
+    emits +1 in its first month and -1 after its last; state holds one sum
+    per group and change month, a size bounded by the calendar and the
+    groups. No watermark: a late subscription is never dropped.
+    """
     user_dims = [d for d in dims if d in USER_DIMENSIONS]
     joined = with_month_bounds(subs_stream.select("user_id", "term_start", "term_end",
                                                   "transaction_type")) \
-        .join(user_attributes(users, user_dims), "user_id")
-    months = explode_months(joined, "first_month", "last_month", dims)
-    return months.groupBy(*dims, "month").agg(F.count(F.lit(1)).alias("subs"))
+        .join(user_attributes(users, user_dims), "user_id") \
+        .withColumn("terms", F.lit(1).cast("bigint"))
+    return sweep_deltas(joined, dims)
 
 
 def keep_rollup_current(subs_stream: DataFrame, users: DataFrame, snapshot_table: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the stored rollup current as subscriptions arrive.
 
-    Each micro-batch publishes the whole updated rollup as a new snapshot
-    version, so readers always see a complete rollup. The aggregation state
+    The stream keeps net monthly changes per group; each micro-batch turns
+    the complete change table (small) into the rollup and publishes it as a
+    new snapshot version, so readers always see a complete rollup. The aggregation state
     lives in the checkpoint: a restart resumes without counting a row twice,
     and a replayed batch republishes the same rollup.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot.publish(batch, snapshot_table, range_by=("month",),
-                         sort_by=("month", "university_id"))
+        snapshot.publish(expand_deltas(batch, ROLLUP_DIMS), snapshot_table,
+                         range_by=("month",), sort_by=("month", "university_id"))
 
-    writer = (rollup_stream(subs_stream, users).writeStream.outputMode("complete")
+    writer = (rollup_deltas_stream(subs_stream, users).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return _start(writer, trigger)
 
