@@ -20,7 +20,7 @@ from monthwise.operators.loading import (LoadRejected, quarantine_subscriptions,
                                          quarantine_users, strict_load)
 from monthwise.operators.merge import latest_per_key
 from monthwise.schemas import TEXT_COLUMNS
-from monthwise.session import fresh_output_path, output_path
+from monthwise.session import fresh_output_path, table_location
 from monthwise.sources import csv as csv_io
 from monthwise.sources import snapshot
 from monthwise.sources.tables import read_table
@@ -93,10 +93,10 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- strict loads -----------------------------------------------------------
 
-def _strict(spark, typed, rules, table) -> DataFrame:
+def _strict(spark, typed, rules, table, data_dir) -> DataFrame:
     report = fresh_output_path(spark, "reports", f"load_{table}")
     try:
-        strict_load(spark, typed, rules, output_path(spark, "tables", table), report)
+        strict_load(spark, typed, rules, table_location(spark, "tables", table, data_dir), report)
     except LoadRejected as rejected:
         log.warning("%s", rejected)
     return spark.read.parquet(report)
@@ -122,7 +122,7 @@ WHERE length(rtrim({c}, ' ')) > 255 GROUP BY id
 def load_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict load of the university table; returns the violations."""
     return _strict(spark, read_table(spark, data_dir, "universities"), university_rules,
-                   "universities")
+                   "universities", data_dir)
 
 
 def user_rules(university_ids: DataFrame):
@@ -154,7 +154,8 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate and load the user export, all or nothing; returns
     the violations."""
     universities = read_table(spark, data_dir, "universities")
-    return _strict(spark, cleaned_users(spark, data_dir), user_rules(universities), "users")
+    return _strict(spark, cleaned_users(spark, data_dir), user_rules(universities), "users",
+                   data_dir)
 
 
 def known_user_ids(users: DataFrame, users_raw: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def load_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     known = known_user_ids(read_table(spark, data_dir, "users"),
                            read_table(spark, data_dir, "users_raw"))
     return _strict(spark, cleaned_subscriptions(spark, data_dir), subscription_rules(known),
-                   "subscriptions")
+                   "subscriptions", data_dir)
 
 
 # --- lenient loads ----------------------------------------------------------
@@ -225,17 +226,17 @@ def quarantine_raw_subscriptions(spark: SparkSession, data_dir: str) -> DataFram
     known = known_user_ids(read_table(spark, data_dir, "users"),
                            read_table(spark, data_dir, "users_raw"))
     triaged = quarantine_subscriptions(read_table(spark, data_dir, "subscriptions_raw"), known)
-    return _lenient(spark, triaged, cleaning.clean_subscriptions, "subscriptions")
+    return _lenient(spark, triaged, cleaning.clean_subscriptions, "subscriptions", data_dir)
 
 
-def _lenient(spark, triaged: DataFrame, clean, table: str) -> DataFrame:
+def _lenient(spark, triaged: DataFrame, clean, table: str, data_dir: str) -> DataFrame:
     staged_path = fresh_output_path(spark, "staging", f"triaged_{table}")
     triaged.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     good = clean(staged.where(F.col("reason").isNull()).drop("reason"))
-    snapshot.publish(good, output_path(spark, "tables", table))
+    snapshot.publish(good, table_location(spark, "tables", table, data_dir))
     bad_path = snapshot.publish(staged.where(F.col("reason").isNotNull()),
-                                output_path(spark, "tables", f"{table}_quarantine"))
+                                table_location(spark, "tables", f"{table}_quarantine", data_dir))
     return spark.read.parquet(bad_path)
 
 
@@ -265,7 +266,7 @@ def quarantine_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine."""
     triaged = quarantine_users(read_table(spark, data_dir, "users_raw"),
                               read_table(spark, data_dir, "universities"))
-    return _lenient(spark, triaged, cleaning.clean_users, "users")
+    return _lenient(spark, triaged, cleaning.clean_users, "users", data_dir)
 
 
 # --- end to end -------------------------------------------------------------
@@ -290,15 +291,18 @@ def raw_to_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     users = cleaned_users(spark, data_dir)
     subs = cleaned_subscriptions(spark, data_dir)
-    users_path = snapshot.publish(users, output_path(spark, "tables", "users_from_export"))
-    subs_path = snapshot.publish(subs, output_path(spark, "tables", "subscriptions_from_export"))
+    users_path = snapshot.publish(
+        users, table_location(spark, "tables", "users_from_export", data_dir))
+    subs_path = snapshot.publish(
+        subs, table_location(spark, "tables", "subscriptions_from_export", data_dir))
     users = latest_per_key(spark.read.parquet(users_path).where(F.col("id").isNotNull()),
                            "id", "updated_at")
     subs = (spark.read.parquet(subs_path).distinct()
             .where(F.col("term_start").isNotNull() & F.col("term_end").isNotNull()))
     rollup = intervals.monthly_rollup(subs, users)
-    stored = snapshot.publish(rollup, output_path(spark, "snapshots", "monthly_rollup_from_export"),
-                              range_by=("month",), sort_by=("month", "university_id"))
+    stored = snapshot.publish(
+        rollup, table_location(spark, "snapshots", "monthly_rollup_from_export", data_dir),
+        range_by=("month",), sort_by=("month", "university_id"))
     totals = R.total_by_month(spark.read.parquet(stored))
     report = fresh_output_path(spark, "reports", "raw_to_monthly_totals")
     csv_io.export_report(totals, report, ["month"])

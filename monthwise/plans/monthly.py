@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from monthwise.operators import intervals, rollup as R
 from monthwise.operators.joins import university_names
 from monthwise.plans.sql import DIRECT_TOUCHES_CTE, ROLLUP_CTE, TOUCHES_CTE
-from monthwise.session import fresh_output_path, output_path
+from monthwise.session import fresh_output_path, table_location
 from monthwise.sources import csv as csv_io
 from monthwise.sources import snapshot
 from monthwise.sources.json import to_json_records
@@ -51,10 +51,10 @@ def live_rollup(spark: SparkSession, data_dir: str, strategy: str = "sweep") ->
     return intervals.monthly_rollup(subs, users, strategy=strategy)
 
 
-def store_rollup(spark: SparkSession, rollup: DataFrame, table: str) -> DataFrame:
+def store_rollup(spark: SparkSession, rollup: DataFrame, table: str, data_dir: str) -> DataFrame:
     """Publish ``rollup`` as a new snapshot version laid out by month and
     university, and read that version back."""
-    path = snapshot.publish(rollup, output_path(spark, "snapshots", table),
+    path = snapshot.publish(rollup, table_location(spark, "snapshots", table, data_dir),
                             range_by=("month",), sort_by=("month", "university_id"))
     return spark.read.parquet(path)
 
@@ -70,7 +70,7 @@ def build_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     The new snapshot replaces the old one whole: readers see one version or
     the other, never a mix.
     """
-    return store_rollup(spark, live_rollup(spark, data_dir), ROLLUP_TABLE)
+    return store_rollup(spark, live_rollup(spark, data_dir), ROLLUP_TABLE, data_dir)
 
 
 BUILD_MONTHLY_ROLLUP_BY_UNIVERSITY_SQL = "WITH" + TOUCHES_CTE + """
@@ -83,7 +83,7 @@ def build_monthly_rollup_by_university(spark: SparkSession, data_dir: str) -> Da
     subs, users = _tables(spark, data_dir)
     counts = intervals.monthly_rollup(subs, users,
                                       dims=("university_id", "transaction_type"))
-    return store_rollup(spark, counts, ROLLUP_BY_UNIVERSITY_TABLE)
+    return store_rollup(spark, counts, ROLLUP_BY_UNIVERSITY_TABLE, data_dir)
 
 
 # --- spine and expansion ----------------------------------------------------

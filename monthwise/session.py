@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -80,6 +81,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
+def table_location(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
+    """Where a stored table derived from ``data_dir`` lives: one location per
+    source folder, so tables built from different folders never mix."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return output_path(spark, kind, f"{name}-{tag}")
+
+
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under :func:`output_root`, one per call."""
     return output_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")

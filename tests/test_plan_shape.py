@@ -46,3 +46,21 @@ def test_jobs_have_no_python_udfs(spark, tiny_dir, module):
             continue
         plan = plan_of(getattr(mod, fn)(spark, tiny_dir))
         assert not any(node in plan for node in PYTHON_NODES), fn
+
+
+def test_rollup_pre_aggregates_before_every_shuffle(spark, tiny_dir):
+    subs = read_table(spark, tiny_dir, "subscriptions")
+    users = read_table(spark, tiny_dir, "users")
+    plan = plan_of(intervals.monthly_rollup(subs, users))
+    # Term shapes are counted map-side, and so are the monthly changes.
+    assert "partial_count(1)" in plan and "partial_sum(" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_university_broadcast_is_size_checked(spark, tiny_dir):
+    from monthwise.operators.joins import bounded_broadcast
+    unis = read_table(spark, tiny_dir, "universities")
+    assert "broadcast" in bounded_broadcast(unis, 10_000)._jdf.queryExecution().logical() \
+        .toString().lower()
+    assert "broadcast" not in bounded_broadcast(unis, 10)._jdf.queryExecution().logical() \
+        .toString().lower()
