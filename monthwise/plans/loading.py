@@ -96,7 +96,8 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _strict(spark, typed, rules, table, data_dir) -> DataFrame:
     report = fresh_output_path(spark, "reports", f"load_{table}")
     try:
-        strict_load(spark, typed, rules, table_location(spark, "tables", table, data_dir), report)
+        strict_load(spark, typed, rules, table_location(spark, "tables", f"loaded_{table}", data_dir),
+                    report)
     except LoadRejected as rejected:
         log.warning("%s", rejected)
     return spark.read.parquet(report)
@@ -234,9 +235,10 @@ def _lenient(spark, triaged: DataFrame, clean, table: str, data_dir: str) -> Dat
     triaged.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     good = clean(staged.where(F.col("reason").isNull()).drop("reason"))
-    snapshot.publish(good, table_location(spark, "tables", table, data_dir))
-    bad_path = snapshot.publish(staged.where(F.col("reason").isNotNull()),
-                                table_location(spark, "tables", f"{table}_quarantine", data_dir))
+    snapshot.publish(good, table_location(spark, "tables", f"lenient_{table}", data_dir))
+    bad_path = snapshot.publish(
+        staged.where(F.col("reason").isNotNull()),
+        table_location(spark, "tables", f"lenient_{table}_quarantine", data_dir))
     return spark.read.parquet(bad_path)
 
 
