@@ -22,6 +22,7 @@ from monthwise.functions.calendar import day_of, explode_days, explode_months, m
 from monthwise.operators.joins import user_attributes
 
 USER_DIMENSIONS = ("university_id", "program_year")
+ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
 STRATEGIES = ("explode", "sweep", "range")
 
 
@@ -113,6 +114,25 @@ def expand_deltas(deltas: DataFrame, dims) -> DataFrame:
         *dims, "month", "subs")
 
 
+def monthly_deltas(subs: DataFrame, users: DataFrame | None = None,
+                   dims=("university_id", "program_year", "transaction_type"),
+                   sign: int = 1) -> DataFrame:
+    """Net monthly changes of ``subs``'s touch counts per ``dims``, the
+    compact form of the rollup (:func:`expand_deltas` turns it into the
+    rollup). ``sign=-1`` gives the changes that remove ``subs``."""
+    deltas = sweep_deltas(shapes_with_users(subs, users, list(dims)), dims)
+    return deltas.withColumn("delta", F.col("delta") * sign) if sign != 1 else deltas
+
+
+def combine_deltas(dims, *parts: DataFrame) -> DataFrame:
+    """Add several tables of net monthly changes."""
+    dims = list(dims)
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy(*dims, "month").agg(F.sum("delta").alias("delta"))
+
+
 def _sweep_counts(shapes: DataFrame, dims) -> DataFrame:
     return expand_deltas(sweep_deltas(shapes, dims), dims)
 

@@ -142,3 +142,15 @@ def test_csv_load_binds_by_position_and_fails_on_bad_rows(spark, tmp_path):
         load_csv_table(spark, str(bad), UNIVERSITIES, university_rules, str(tmp_path / "t2"),
                        str(tmp_path / "r2"))
     assert snapshot.current_version(spark, str(tmp_path / "t2")) is None
+
+
+def test_incremental_rollup_refresh_equals_full_rebuild(spark, odd_dir):
+    from monthwise.operators import intervals
+    from monthwise.plans import changes
+    from monthwise.sources.tables import read_table
+    merged = merge.apply_changes(read_table(spark, odd_dir, "subscriptions"),
+                                 read_table(spark, odd_dir, "subscription_feed"))
+    full = intervals.monthly_rollup(merged, read_table(spark, odd_dir, "users"))
+    for _ in range(2):
+        refreshed = changes.rollup_after_changes(spark, odd_dir)
+        assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
