@@ -82,10 +82,14 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     sums = cut_lineage(prefix_sums(events, ["a", "b"]))
     started = sums.where(F.col("r") == 1).select("user_id", F.col("t").alias("term_end"), "a")
     ended = sums.where(F.col("r") == 2).select("user_id", F.col("t").alias("term_start"), "b")
-    return (terms.join(started, ["user_id", "term_end"])
-            .join(ended, ["user_id", "term_start"])
-            .select("id", "user_id", (F.col("a") - F.col("b") - 1).alias("overlaps"))
-            .where(F.col("overlaps") > 0))
+    # Identical terms share one answer: solve per distinct (user, start, end)
+    # and join back to the subscriptions once.
+    spans = ["user_id", "term_start", "term_end"]
+    per_span = (terms.select(*spans).distinct()
+                .join(started, ["user_id", "term_end"]).join(ended, ["user_id", "term_start"])
+                .select(*spans, (F.col("a") - F.col("b") - 1).alias("overlaps"))
+                .where(F.col("overlaps") > 0))
+    return terms.join(per_span, spans).select("id", "user_id", "overlaps")
 
 
 def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
