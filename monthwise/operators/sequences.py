@@ -181,15 +181,18 @@ def trial_conversion(subs: DataFrame) -> DataFrame:
     term of the same user starting at or after the trial's start, and the
     rate. Each trial counts once."""
     with_user = subs.where(F.col("user_id").isNotNull())
-    trials = with_user.where(F.col("transaction_type") == FREE_TRIAL) \
-        .select("user_id", "term_start")
+    # Trials are counted per user and start instant first, so repeated
+    # trials of one account collapse map-side before the join.
+    trials = (with_user.where(F.col("transaction_type") == FREE_TRIAL)
+              .groupBy("user_id", "term_start").agg(F.count(F.lit(1)).alias("n")))
     last_paid = (with_user.where(F.col("transaction_type") == PAID).groupBy("user_id")
                  .agg(F.max("term_start").alias("last_paid_start")))
-    triaged = trials.join(last_paid, "user_id", "left").withColumn(
+    assessed = trials.join(last_paid, "user_id", "left").withColumn(
         "converted", F.coalesce(F.col("last_paid_start") >= F.col("term_start"), F.lit(False)))
-    return (triaged.groupBy(month_of("term_start").alias("month"))
-            .agg(F.count(F.lit(1)).alias("trials"),
-                 F.count_if("converted").alias("converted"))
+    return (assessed.groupBy(month_of("term_start").alias("month"))
+            .agg(F.sum("n").alias("trials"),
+                 F.sum(F.when(F.col("converted"), F.col("n")).otherwise(F.lit(0)))
+                 .alias("converted"))
             .withColumn("conversion_rate", F.col("converted") / F.col("trials")))
 
 
