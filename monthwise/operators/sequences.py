@@ -217,10 +217,13 @@ def paid_renewals(subs: DataFrame, grace: str = "1 day") -> DataFrame:
                              F.col("starts").alias("c_start"))
     at_reach = counts.select("user_id", F.col("t").alias("reach"),
                              F.col("starts").alias("c_reach"))
-    probed_terms = (paid.withColumn("reach", reach)
-                    .join(at_start, ["user_id", "term_start"])
-                    .join(at_reach, ["user_id", "reach"]))
-    return (probed_terms.groupBy(month_of("term_end").alias("month"))
-            .agg(F.count(F.lit(1)).alias("ended"),
-                 F.count_if(F.col("c_reach") > F.col("c_start")).alias("renewed"))
+    # Identical terms share one answer: probe each distinct span once.
+    spans = (paid.groupBy("user_id", "term_start", "term_end")
+             .agg(F.count(F.lit(1)).alias("n")).withColumn("reach", reach))
+    probed = (spans.join(at_start, ["user_id", "term_start"])
+              .join(at_reach, ["user_id", "reach"]))
+    return (probed.groupBy(month_of("term_end").alias("month"))
+            .agg(F.sum("n").alias("ended"),
+                 F.sum(F.when(F.col("c_reach") > F.col("c_start"), F.col("n"))
+                       .otherwise(F.lit(0))).alias("renewed"))
             .withColumn("renewal_rate", F.col("renewed") / F.col("ended")))
