@@ -207,13 +207,11 @@ def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None,
     touches = _sweep_counts(shapes, [])
     busy = touches.where(F.col("subs") >= exact_below).select("month")
     quiet = touches.where(F.col("subs") < exact_below).select("month")
-    sketched = (explode_months(shapes, "first_month", "last_month", ["user_id"])
-                .join(F.broadcast(busy), "month").groupBy("month")
+    months = explode_months(shapes, "first_month", "last_month", ["user_id"])
+    sketched = (months.join(F.broadcast(busy), "month").groupBy("month")
                 .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("subscribers")))
-    counted = (shapes.join(F.broadcast(quiet), F.col("month").between(
-        F.col("first_month"), F.col("last_month")))
-        .select("user_id", "month").distinct().groupBy("month")
-        .agg(F.count(F.lit(1)).cast("double").alias("subscribers")))
+    counted = (months.join(F.broadcast(quiet), "month").distinct().groupBy("month")
+               .agg(F.count(F.lit(1)).cast("double").alias("subscribers")))
     return sketched.unionByName(counted)
 
 
