@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import explode_months, month_index, month_of, months_between_starts
-from monthwise.operators.intervals import active_months_per_user, term_shapes
+from monthwise.operators.intervals import (active_months_per_user, distinct_users_by_month,
+                                           term_shapes)
 from monthwise.schemas import FREE_TRIAL, PAID
 from monthwise.session import cut_lineage
 
@@ -227,3 +228,14 @@ def paid_renewals(subs: DataFrame, grace: str = "1 day") -> DataFrame:
                  F.sum(F.when(F.col("c_reach") > F.col("c_start"), F.col("n"))
                        .otherwise(F.lit(0))).alias("renewed"))
             .withColumn("renewal_rate", F.col("renewed") / F.col("ended")))
+
+
+def churn_rate(subs: DataFrame) -> DataFrame:
+    """Per month M: users active in the month before, how many of them
+    lapsed in M, and the churn rate. Users are those of rows with a
+    non-NULL user_id, active when one of their terms touches the month."""
+    before = (distinct_users_by_month(subs)
+              .select(F.add_months("month", 1).alias("month"),
+                      F.col("subscribers").alias("active_before")))
+    return (lapsed_users(subs).join(before, "month")
+            .withColumn("churn_rate", F.col("lapsed") / F.col("active_before")))

@@ -190,3 +190,20 @@ def paid_renewal_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the paid terms ending each month, how many the same user renewed
     with a paid term starting no later than one day after the end."""
     return sequences.paid_renewals(_subs(spark, data_dir))
+
+
+CHURN_RATE_BY_MONTH_SQL = "WITH" + DIRECT_TOUCHES_CTE + """,
+a AS (SELECT DISTINCT user_id, month FROM direct WHERE user_id IS NOT NULL),
+n AS (SELECT user_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month FROM a),
+l AS (SELECT month, COUNT(*) AS lapsed FROM n
+      WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.user_id = n.user_id AND a.month = n.month)
+      GROUP BY month),
+b AS (SELECT month, COUNT(*) AS active_before FROM n GROUP BY month)
+SELECT b.month, COALESCE(l.lapsed, 0) AS lapsed, b.active_before,
+       COALESCE(l.lapsed, 0) / b.active_before AS churn_rate
+FROM b LEFT JOIN l USING (month)"""
+
+
+def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users active in the previous month who lapsed."""
+    return sequences.churn_rate(_subs(spark, data_dir))
