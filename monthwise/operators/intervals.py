@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import day_of, explode_days, explode_months, month_of
 from monthwise.functions.predicates import active_in
-from monthwise.operators.joins import user_attributes
+from monthwise.operators.joins import split_hot_join, user_attributes
 
 USER_DIMENSIONS = ("university_id", "program_year")
 ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
@@ -51,14 +51,20 @@ def month_spine(subs: DataFrame) -> DataFrame:
     return explode_months(bounds, "lo", "hi")
 
 
-def subscription_months(subs: DataFrame, users: DataFrame) -> DataFrame:
+def subscription_months(subs: DataFrame, users: DataFrame,
+                        hot_user_rows: int = 100_000) -> DataFrame:
     """One row per (subscription, touched month), with the user's university
     and program year. Subscriptions without a known user are dropped; a
-    user's NULL or unknown university is kept as stored."""
+    user's NULL or unknown university is kept as stored.
+
+    Every subscription stays a row here, so nothing can be pre-aggregated;
+    users with at least ``hot_user_rows`` subscriptions join through a
+    broadcast of their own attributes instead of one shuffle partition.
+    """
     s = subs.select(F.col("id").alias("subscription_id"), "user_id", "term_start",
                     "term_end", "transaction_type")
-    joined = with_month_bounds(s).join(
-        user_attributes(users, USER_DIMENSIONS), "user_id")
+    joined = split_hot_join(with_month_bounds(s), user_attributes(users, USER_DIMENSIONS),
+                            "user_id", min_rows=hot_user_rows)
     return explode_months(joined, "first_month", "last_month",
                           ["subscription_id", "user_id", "university_id", "program_year",
                            "term_start", "term_end", "transaction_type"])

@@ -64,3 +64,15 @@ def test_university_broadcast_is_size_checked(spark, tiny_dir):
         .toString().lower()
     assert "broadcast" not in bounded_broadcast(unis, 10)._jdf.queryExecution().logical() \
         .toString().lower()
+
+
+def test_hot_keys_join_through_a_broadcast(spark, tiny_dir):
+    from monthwise.operators.joins import hot_keys
+    subs = read_table(spark, tiny_dir, "subscriptions")
+    users = read_table(spark, tiny_dir, "users")
+    hot = hot_keys(subs, "user_id", min_rows=100)
+    assert hot == [100001]
+    split = intervals.subscription_months(subs, users, hot_user_rows=100)
+    plain = intervals.subscription_months(subs, users, hot_user_rows=10 ** 12)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert "BroadcastHashJoin" in plan_of(split)
