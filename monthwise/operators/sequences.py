@@ -18,6 +18,7 @@ from monthwise.functions.calendar import explode_months, month_index, month_of,
 from monthwise.operators.intervals import (active_months_per_user, distinct_users_by_month,
                                            term_shapes)
 from monthwise.schemas import FREE_TRIAL, PAID
+from monthwise.operators.joins import hot_keys
 from monthwise.session import cut_lineage
 
 
@@ -93,24 +94,10 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     return terms.join(per_span, spans).select("id", "user_id", "overlaps")
 
 
-def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
-    """Merge each user's terms into continuous spells.
-
-    Two terms link when each starts no later than ``max_gap`` after the
-    other ends, so touching, overlapping and short gaps all link; a chain
-    is a connected set of links. A distinct start opens a new chain exactly
-    when every term starting before it ended more than ``max_gap`` before
-    it, that is when the counts of earlier starts and of earlier
-    gap-extended ends agree. Chains are numbered by counting openings.
-    """
-    gap = F.expr(f"INTERVAL {max_gap}")
-    terms = _valid_terms(subs)
-    by_start = (terms.groupBy("user_id", F.col("term_start").alias("t"))
-                .agg(F.max("term_end").alias("last_end"),
-                     F.count(F.lit(1)).alias("terms"),
-                     F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
-    # Probes come first at an instant, so both counts are strictly earlier.
+def _chains_two_level(by_start: DataFrame, terms: DataFrame, gap) -> DataFrame:
+    """Chain number of each distinct start, by two-level prefix sums."""
     t = F.col("t")
+    # Probes come first at an instant, so both counts are strictly earlier.
     events = (_events(by_start, [(t, 0, True, {}), (t, 1, False, {"s": F.col("terms")})],
                       ["s", "e"])
               .unionByName(_events(terms, [(F.col("term_end") + gap, 1, False, {"e": F.lit(1)})],
@@ -121,8 +108,52 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
                  .unionByName(_events(by_start, [(t, 1, True, {})], ["opens"])))
     chain_no = prefix_sums(numbering, ["opens"]).select("user_id", "t",
                                                         F.col("opens").alias("chain"))
-    return (by_start.join(chain_no, ["user_id", "t"])
-            .groupBy("user_id", "chain")
+    return by_start.join(chain_no, ["user_id", "t"])
+
+
+def _chains_per_user(by_start: DataFrame, gap) -> DataFrame:
+    """Chain number of each distinct start, by one ordered window per user;
+    only for users whose distinct starts are known to be few."""
+    w = Window.partitionBy("user_id").orderBy("t")
+    reach = F.max(F.col("last_end") + gap).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = by_start.withColumn(
+        "opens", F.when(reach.isNull() | (F.col("t") > reach), 1).otherwise(0))
+    return flagged.withColumn(
+        "chain", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
+
+
+def renewal_chains(subs: DataFrame, max_gap: str = "1 day",
+                   window_limit: int = 10_000, heavy_limit: int = 100) -> DataFrame:
+    """Merge each user's terms into continuous spells.
+
+    Two terms link when each starts no later than ``max_gap`` after the
+    other ends, so touching, overlapping and short gaps all link; a chain
+    is a connected set of links. Equal starts are added up first. A user
+    with fewer than ``window_limit`` distinct starts is walked in one
+    ordered window, a group of bounded size. The few heavier users (at most
+    ``heavy_limit``, else every user) take two-level prefix sums: a
+    distinct start opens a chain exactly when every term starting before it
+    ended more than ``max_gap`` before it, that is when the counts of
+    earlier starts and of earlier gap-extended ends agree, and chains are
+    numbered by counting openings.
+    """
+    gap = F.expr(f"INTERVAL {max_gap}")
+    terms = _valid_terms(subs)
+    by_start = (terms.groupBy("user_id", F.col("term_start").alias("t"))
+                .agg(F.max("term_end").alias("last_end"),
+                     F.count(F.lit(1)).alias("terms"),
+                     F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
+    heavy = hot_keys(by_start, "user_id", min_rows=window_limit, limit=heavy_limit + 1)
+    if len(heavy) > heavy_limit:
+        numbered = _chains_two_level(by_start, terms, gap)
+    elif heavy:
+        is_heavy = F.col("user_id").isin(heavy)
+        numbered = (_chains_per_user(by_start.where(~is_heavy), gap)
+                    .unionByName(_chains_two_level(by_start.where(is_heavy),
+                                                   terms.where(is_heavy), gap)))
+    else:
+        numbered = _chains_per_user(by_start, gap)
+    return (numbered.groupBy("user_id", "chain")
             .agg(F.min("t").alias("chain_start"), F.max("last_end").alias("chain_end"),
                  F.sum("terms").alias("terms"), F.sum("paid_terms").alias("paid_terms"))
             .drop("chain"))

@@ -69,8 +69,12 @@ def test_overlaps_match_brute_force(spark, rows):
 @given(rows=subscription_rows())
 def test_chains_match_brute_force(spark, rows):
     subs = spark.createDataFrame(rows, SUBSCRIPTIONS)
-    got = sorted(tuple(r) for r in sequences.renewal_chains(subs).collect())
-    assert got == brute.chains(rows)
+    want = brute.chains(rows)
+    # Per-user windows only; two-level sums for every user; and a mix,
+    # where users with two or more distinct starts take the two-level path.
+    for limits in ({}, {"window_limit": 1, "heavy_limit": 0}, {"window_limit": 2}):
+        got = sorted(tuple(r) for r in sequences.renewal_chains(subs, **limits).collect())
+        assert got == want, limits
 
 
 @SETTINGS
