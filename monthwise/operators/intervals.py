@@ -94,13 +94,16 @@ def _explode_counts(shapes: DataFrame, dims) -> DataFrame:
 
 def sweep_deltas(shapes: DataFrame, dims) -> DataFrame:
     """Net change in active terms per ``dims`` and month: +terms in a
-    shape's first month, -terms in the month after its last. At most one
-    row per group and calendar month."""
+    shape's first month, -terms in the month after its last. Both changes
+    come from one pass over the shapes. At most one row per group and
+    calendar month."""
     dims = list(dims)
-    return (shapes.select(*dims, F.col("first_month").alias("month"),
-                          F.col("terms").alias("delta"))
-            .unionByName(shapes.select(*dims, F.add_months("last_month", 1).alias("month"),
-                                       (-F.col("terms")).alias("delta")))
+    changes = F.array(
+        F.struct(F.col("first_month").alias("month"), F.col("terms").alias("delta")),
+        F.struct(F.add_months("last_month", 1).alias("month"),
+                 (-F.col("terms")).alias("delta")))
+    return (shapes.select(*dims, F.explode(changes).alias("c"))
+            .select(*dims, "c.month", "c.delta")
             .groupBy(*dims, "month").agg(F.sum("delta").alias("delta")))
 
 
