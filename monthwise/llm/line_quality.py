@@ -94,7 +94,7 @@ class LineModel:
         return best_labels(scores, np.cumsum(full) - full, full, moves).astype(bool)
 
 
-def _fit(features: np.ndarray, content: np.ndarray, penalty: float = 1e-3, rounds: int = 30) -> np.ndarray:
+def _fit(features: np.ndarray, content: np.ndarray, penalty: float = 1e-5, rounds: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(rounds):

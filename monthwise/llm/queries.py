@@ -11,6 +11,7 @@ from monthwise.llm import (
     chat_format,
     fingerprint_dedup,
     language_id,
+    language_model,
     line_dedup,
     line_quality,
     packing,
@@ -90,3 +91,10 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return (page_text.main_text(read_table(spark, sf_dir, "pages"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is, by a model of nine tenths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = bucket("doc_id", 10) == 0
+    return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
