@@ -12,7 +12,9 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ("monthly", "dashboard", "loading", "quality", "changes", "behaviour", "streams")
+PLAN_MODULES = ("monthly", "dashboard", "loading", "quality", "changes", "behaviour", "history", "streams")
+# Jobs that report violations; any violation fails the command after the report.
+STRICT_LOADS = ("load_universities", "load_users", "load_subscriptions")
 
 
 def jobs() -> dict:
@@ -56,3 +58,5 @@ def main(argv=None) -> None:
             getattr(writer, args.format)(args.out)
     else:
         df.show(args.show, truncate=False)
+    if args.job in STRICT_LOADS and not df.isEmpty():
+        raise SystemExit(f"{args.job}: violations found, table not written")

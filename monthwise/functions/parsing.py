@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from monthwise.functions.calendar import col
 
 # The raw exports write timestamps as 'yyyy-MM-dd HH:mm:ss.SSS', wall clock.
-WALLCLOCK_REGEX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d{3})$"
+WALLCLOCK_REGEX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{3})\z"
 
-# Largest magnitude a double can hold and still truncate into a bigint.
-_BIGINT_LIMIT = 9.223372036854775e18
+# A decimal number; its first group is the part before the point.
+DECIMAL_REGEX = r"^ *([+-]?\d*)(?:(?<=\d)\.?|\.(?=\d))\d* *\z"
 
 
 def parse_wallclock(c) -> Column:
@@ -35,14 +35,18 @@ def is_wallclock(c) -> Column:
     return F.when(c.isNotNull(), parse_wallclock(c).isNotNull())
 
 
-def _number(c) -> Column:
-    return F.trim(col(c)).try_cast("double")
+def _truncated(c) -> Column:
+    """A decimal number without its fraction, every digit kept."""
+    whole = F.regexp_extract(col(c), DECIMAL_REGEX, 1)
+    scaled = F.trim(col(c)).try_cast("decimal(38,10)").try_cast("bigint")
+    return (F.when(whole.rlike(r"\d"), whole.try_cast("bigint"))
+            .when(col(c).rlike(DECIMAL_REGEX), F.lit(0).cast("bigint"))
+            .when(col(c).rlike(r"^ *[+-]?[\d.]+[eE][+-]?\d+ *\z"), scaled))
 
 
 def is_numeric_text(c) -> Column:
-    """True when the text is a finite number whose truncation fits a bigint."""
-    d = _number(c)
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_BIGINT_LIMIT))
+    """True when the text is a decimal number whose truncation fits a bigint."""
+    return _truncated(c).isNotNull()
 
 
 def is_integer_text(c) -> Column:
@@ -57,9 +61,9 @@ def truncated_id(c) -> Column:
     Any other text fails the job, whatever the session's ANSI setting.
     """
     c = col(c)
-    empty = c.isNull() | (F.trim(c) == "")
+    empty = c.isNull() | (c == "")
     return (F.when(empty, F.lit(None).cast("bigint"))
-            .when(is_numeric_text(c), _number(c).cast("bigint"))
+            .when(is_numeric_text(c), _truncated(c))
             .otherwise(F.raise_error(F.concat(F.lit("not a numeric id: "), c))
                        .cast("bigint")))
 
@@ -67,7 +71,7 @@ def truncated_id(c) -> Column:
 def lenient_truncated_id(c) -> Column:
     """As :func:`truncated_id`, but text that is not a number gives NULL."""
     c = col(c)
-    return F.when(is_numeric_text(c), _number(c).cast("bigint"))
+    return F.when(is_numeric_text(c), _truncated(c))
 
 
 def integer_id(c) -> Column:

@@ -87,7 +87,8 @@ def active_in(month, term_start: str = "term_start",
             & (F.col(term_end) >= first.cast("timestamp_ntz")))
 
 
-_STRAY_BACKSLASH = re.compile(r"\\(?![%_\\])")
+# An escaped wildcard or backslash as a unit, or a backslash that escapes nothing.
+_BACKSLASH = re.compile(r"(\\[%_\\])|\\")
 
 
 def contains_pattern(q: str) -> str:
@@ -96,7 +97,7 @@ def contains_pattern(q: str) -> str:
     ``%`` and ``_`` in ``q`` stay wildcards, an apostrophe is an ordinary
     character, and a backslash that escapes nothing is dropped.
     """
-    return f"%{_STRAY_BACKSLASH.sub('', q)}%"
+    return f"%{_BACKSLASH.sub(lambda m: m[1] or '', q)}%"
 
 
 def name_matches(q: str, column: str = "name") -> Column:

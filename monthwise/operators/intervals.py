@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import day_of, explode_days, explode_months, month_of
 from monthwise.functions.predicates import active_in
-from monthwise.operators.joins import split_hot_join, user_attributes
+from monthwise.operators.joins import user_attributes
 
 USER_DIMENSIONS = ("university_id", "program_year")
 ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
@@ -51,20 +51,17 @@ def month_spine(subs: DataFrame) -> DataFrame:
     return explode_months(bounds, "lo", "hi")
 
 
-def subscription_months(subs: DataFrame, users: DataFrame,
-                        hot_user_rows: int = 100_000) -> DataFrame:
+def subscription_months(subs: DataFrame, users: DataFrame) -> DataFrame:
     """One row per (subscription, touched month), with the user's university
     and program year. Subscriptions without a known user are dropped; a
     user's NULL or unknown university is kept as stored.
 
     Every subscription stays a row here, so nothing can be pre-aggregated;
-    users with at least ``hot_user_rows`` subscriptions join through a
-    broadcast of their own attributes instead of one shuffle partition.
+    adaptive execution splits the join partition of a user with very many.
     """
     s = subs.select(F.col("id").alias("subscription_id"), "user_id", "term_start",
                     "term_end", "transaction_type")
-    joined = split_hot_join(with_month_bounds(s), user_attributes(users, USER_DIMENSIONS),
-                            "user_id", min_rows=hot_user_rows)
+    joined = with_month_bounds(s).join(user_attributes(users, USER_DIMENSIONS), "user_id")
     return explode_months(joined, "first_month", "last_month",
                           ["subscription_id", "user_id", "university_id", "program_year",
                            "term_start", "term_end", "transaction_type"])
@@ -194,42 +191,31 @@ def monthly_rollup(subs: DataFrame, users: DataFrame,
     return counts.select(*dims, "month", "subs")
 
 
-def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None,
-                            approximate: bool = False, rsd: float = 0.01,
-                            exact_below: int = 2_000) -> DataFrame:
-    """Distinct users with a subscription touching each month.
+def coverage_changes(subs: DataFrame, keys=("user_id",)) -> DataFrame:
+    """Where each user's coverage starts (+1) and ends (-1): ``keys, month,
+    change``.
 
-    ``approximate`` estimates large months with HyperLogLog++ sketches
-    merged per month, which never shuffles their (user, month) pairs;
-    ``rsd`` is the relative standard deviation. Months are sorted first by
-    their touch count, an upper bound on their users that the sweep gives
-    cheaply: months under ``exact_below`` touches are counted exactly (a
-    sketch can be off by a whole user there), so only busy months carry a
-    sketch and sparse far-future months cost nothing.
+    A user is covered in a month when one of their terms touches it; the end
+    is the first month without. The window holds one row per change month of
+    one user, a size bounded by the calendar.
     """
-    shapes = shapes_with_users(subs, users, ["user_id"]) if users is not None \
-        else term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    if not approximate:
-        months = explode_months(shapes, "first_month", "last_month", ["user_id"])
-        return (months.distinct().groupBy("month")
-                .agg(F.count(F.lit(1)).alias("subscribers")))
-    # One row per calendar month, so both month lists broadcast safely.
-    touches = _sweep_counts(shapes, [])
-    busy = touches.where(F.col("subs") >= exact_below).select("month")
-    quiet = touches.where(F.col("subs") < exact_below).select("month")
-    months = explode_months(shapes, "first_month", "last_month", ["user_id"])
-    sketched = (months.join(F.broadcast(busy), "month").groupBy("month")
-                .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("subscribers")))
-    counted = (months.join(F.broadcast(quiet), "month").distinct().groupBy("month")
-               .agg(F.count(F.lit(1)).cast("double").alias("subscribers")))
-    return sketched.unionByName(counted)
-
-
-def active_months_per_user(subs: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, month)`` pairs in which a user has a touching
-    subscription; NULL users are left out."""
-    shapes = term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    return explode_months(shapes, "first_month", "last_month", ["user_id"]).distinct()
+    keys = list(keys)
+    per_user = sweep_deltas(term_shapes(subs.where(F.col("user_id").isNotNull()), keys), keys)
+    upto = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.sum("delta").over(upto)
+    runs = per_user.select(*keys, "month", after.alias("after"), (after - F.col("delta")).alias("before"))
+    change = (F.col("after") > 0).cast("int") - (F.col("before") > 0).cast("int")
+    return runs.select(*keys, "month", change.alias("change")).where("change <> 0")
+
+
+def distinct_users_by_month(subs: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Distinct users with a subscription touching each month; with ``users``,
+    only those in it. No (user, month) rows are made."""
+    changes = coverage_changes(subs)
+    if users is not None:
+        changes = changes.join(user_attributes(users), "user_id", "left_semi")
+    deltas = changes.groupBy("month").agg(F.sum("change").alias("delta"))
+    return expand_deltas(deltas, []).withColumnRenamed("subs", "subscribers")
 
 
 def active_count(subs: DataFrame, month) -> DataFrame:

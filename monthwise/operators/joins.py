@@ -1,26 +1,15 @@
-"""Join helpers shared by the operators."""
+"""Join helpers shared by the operators.
+
+No join here forces a broadcast or counts its inputs first: the planner
+broadcasts a side whose size it knows to be small, and adaptive execution
+decides the rest, and splits skewed partitions, from runtime sizes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables above this many rows are joined by shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the table is small.
-
-    Counts at most ``max_rows + 1`` rows, which stops early on a large
-    table. Beyond the bound the DataFrame is returned unchanged and the
-    planner picks a shuffle join, with adaptive execution still free to
-    broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def user_attributes(users: DataFrame, columns=()) -> DataFrame:
     """``users`` keyed by ``user_id`` with the chosen attribute columns."""
@@ -28,34 +17,5 @@ def user_attributes(users: DataFrame, columns=()) -> DataFrame:
 
 
 def university_names(universities: DataFrame, columns=("name",)) -> DataFrame:
-    """``universities`` keyed by ``university_id``, checked for broadcast."""
-    return bounded_broadcast(
-        universities.select(F.col("id").alias("university_id"), *columns))
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = 100_000, limit: int = 100) -> list:
-    """The keys of ``df`` holding at least ``min_rows`` rows, at most
-    ``limit`` of them, largest first. Counting runs map-side first, so the
-    hot keys themselves never meet in one task; only the short list reaches
-    the driver."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(limit))
-    return [row[key] for row in counts.collect()]
-
-
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, min_rows: int = 100_000,
-                   limit: int = 100) -> DataFrame:
-    """Inner join of ``big`` to ``small`` (unique on ``key``) that splits hot keys.
-
-    Rows of the few keys holding at least ``min_rows`` rows of ``big`` join a
-    broadcast of just those keys' rows of ``small`` (at most ``limit`` rows),
-    so a key with a third of all rows is spread over every task that reads
-    it; all other rows take the ordinary shuffle join.
-    """
-    hot = hot_keys(big, key, min_rows, limit)
-    if not hot:
-        return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key)
-    cold_part = big.where(~is_hot).join(small, key)
-    return hot_part.unionByName(cold_part)
+    """``universities`` keyed by ``university_id`` with the chosen columns."""
+    return universities.select(F.col("id").alias("university_id"), *columns)

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import explode_months, month_index, month_of, months_between_starts
-from monthwise.operators.intervals import (active_months_per_user, distinct_users_by_month,
-                                           term_shapes)
+from monthwise.functions.calendar import month_index, month_of, months_between_starts
+from monthwise.operators.intervals import (coverage_changes, distinct_users_by_month,
+                                           expand_deltas)
 from monthwise.schemas import FREE_TRIAL, PAID
-from monthwise.operators.joins import hot_keys
 from monthwise.session import cut_lineage
 
 
@@ -94,7 +93,7 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     return terms.join(per_span, spans).select("id", "user_id", "overlaps")
 
 
-def _chains_two_level(by_start: DataFrame, terms: DataFrame, gap) -> DataFrame:
+def _chain_numbers(by_start: DataFrame, terms: DataFrame, gap) -> DataFrame:
     """Chain number of each distinct start, by two-level prefix sums."""
     t = F.col("t")
     # Probes come first at an instant, so both counts are strictly earlier.
@@ -111,31 +110,15 @@ def _chains_two_level(by_start: DataFrame, terms: DataFrame, gap) -> DataFrame:
     return by_start.join(chain_no, ["user_id", "t"])
 
 
-def _chains_per_user(by_start: DataFrame, gap) -> DataFrame:
-    """Chain number of each distinct start, by one ordered window per user;
-    only for users whose distinct starts are known to be few."""
-    w = Window.partitionBy("user_id").orderBy("t")
-    reach = F.max(F.col("last_end") + gap).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = by_start.withColumn(
-        "opens", F.when(reach.isNull() | (F.col("t") > reach), 1).otherwise(0))
-    return flagged.withColumn(
-        "chain", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
-
-
-def renewal_chains(subs: DataFrame, max_gap: str = "1 day",
-                   window_limit: int = 10_000, heavy_limit: int = 100) -> DataFrame:
+def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
     """Merge each user's terms into continuous spells.
 
     Two terms link when each starts no later than ``max_gap`` after the
     other ends, so touching, overlapping and short gaps all link; a chain
-    is a connected set of links. Equal starts are added up first. A user
-    with fewer than ``window_limit`` distinct starts is walked in one
-    ordered window, a group of bounded size. The few heavier users (at most
-    ``heavy_limit``, else every user) take two-level prefix sums: a
-    distinct start opens a chain exactly when every term starting before it
-    ended more than ``max_gap`` before it, that is when the counts of
-    earlier starts and of earlier gap-extended ends agree, and chains are
-    numbered by counting openings.
+    is a connected set of links. Equal starts are added up first. A distinct
+    start opens a chain exactly when every term starting before it ended more
+    than ``max_gap`` before it, that is when the counts of earlier starts and of
+    earlier gap-extended ends agree; chains are numbered by counting openings.
     """
     gap = F.expr(f"INTERVAL {max_gap}")
     terms = _valid_terms(subs)
@@ -143,16 +126,7 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day",
                 .agg(F.max("term_end").alias("last_end"),
                      F.count(F.lit(1)).alias("terms"),
                      F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
-    heavy = hot_keys(by_start, "user_id", min_rows=window_limit, limit=heavy_limit + 1)
-    if len(heavy) > heavy_limit:
-        numbered = _chains_two_level(by_start, terms, gap)
-    elif heavy:
-        is_heavy = F.col("user_id").isin(heavy)
-        numbered = (_chains_per_user(by_start.where(~is_heavy), gap)
-                    .unionByName(_chains_two_level(by_start.where(is_heavy),
-                                                   terms.where(is_heavy), gap)))
-    else:
-        numbered = _chains_per_user(by_start, gap)
+    numbered = _chain_numbers(by_start, terms, gap)
     return (numbered.groupBy("user_id", "chain")
             .agg(F.min("t").alias("chain_start"), F.max("last_end").alias("chain_end"),
                  F.sum("terms").alias("terms"), F.sum("paid_terms").alias("paid_terms"))
@@ -162,32 +136,12 @@ def renewal_chains(subs: DataFrame, max_gap: str = "1 day",
 def lapsed_users(subs: DataFrame) -> DataFrame:
     """Per month M, users active in the month before M and not in M.
 
-    A user is active in a month when one of their terms touches it. Each
-    user's coverage is a running sum of +terms at a first month and -terms
-    after a last month; a user lapses at a change month where coverage falls
-    to zero. That window holds one row per change month of one user, a size
-    bounded by the calendar. The months reported follow every month with an
-    active user, with 0 when nobody lapsed.
+    A user lapses where their coverage ends. The months reported follow every
+    month with an active user, with 0 when nobody lapsed.
     """
-    shapes = term_shapes(subs.where(F.col("user_id").isNotNull()), ["user_id"])
-    deltas = (shapes.select("user_id", F.col("first_month").alias("month"),
-                            F.col("terms").alias("d"))
-              .unionByName(shapes.select("user_id", F.add_months("last_month", 1).alias("month"),
-                                         (-F.col("terms")).alias("d"))))
-    per_user = deltas.groupBy("user_id", "month").agg(F.sum("d").alias("d"))
-    upto = Window.partitionBy("user_id").orderBy("month").rowsBetween(
-        Window.unboundedPreceding, 0)
-    coverage = per_user.withColumn("cover", F.sum("d").over(upto))
-    lapsed = (coverage.where((F.col("cover") == 0) & (F.col("cover") - F.col("d") > 0))
-              .groupBy("month").agg(F.count(F.lit(1)).alias("lapsed")))
-    # Months after a month with any active user: a sweep over calendar months.
-    overall = deltas.groupBy("month").agg(F.sum("d").alias("d"))
-    w = Window.orderBy("month")
-    runs = overall.select("month", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                          .alias("cover"), F.lead("month").over(w).alias("next_month"))
-    months = explode_months(
-        runs.where(F.col("cover") > 0).select(F.add_months("month", 1).alias("first"),
-                                              "next_month"), "first", "next_month")
+    lapsed = (coverage_changes(subs).where("change < 0").groupBy("month")
+              .agg(F.count(F.lit(1)).alias("lapsed")))
+    months = distinct_users_by_month(subs).select(F.add_months("month", 1).alias("month"))
     return (months.join(lapsed, "month", "left")
             .select("month", F.coalesce("lapsed", F.lit(0).cast("bigint")).alias("lapsed")))
 
@@ -198,11 +152,12 @@ def cohort_retention(subs: DataFrame) -> DataFrame:
     paid = subs.where(F.col("user_id").isNotNull() & (F.col("transaction_type") == PAID))
     cohorts = paid.groupBy("user_id").agg(F.min(month_of("term_start")).alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = active_months_per_user(paid)
-    retained = (active.join(cohorts, "user_id")
-                .groupBy("cohort_month",
-                         months_between_starts("cohort_month", "month").alias("months_since"))
-                .agg(F.count(F.lit(1)).alias("retained")))
+    # Changes per cohort and month, then a running sum: no user is expanded into months.
+    deltas = (coverage_changes(paid).join(cohorts, "user_id").groupBy("cohort_month", "month")
+              .agg(F.sum("change").alias("delta")))
+    retained = expand_deltas(deltas, ["cohort_month"]).select(
+        "cohort_month", months_between_starts("cohort_month", "month").alias("months_since"),
+        F.col("subs").alias("retained"))
     return (retained.join(sizes, "cohort_month")
             .select("cohort_month", F.col("months_since").cast("int"), "cohort_size",
                     "retained"))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.operators import reports
-from monthwise.plans.monthly import DASHBOARD_END, DASHBOARD_START, DASHBOARD_UNIVERSITY
+from monthwise.operators.rollup import subs_over_time
+from monthwise.plans.monthly import (DASHBOARD_END, DASHBOARD_START, DASHBOARD_UNIVERSITY,
+                                     stored_rollup)
+from monthwise.sources.json import to_json_records
 from monthwise.sources.tables import read_table
 
 # Search text the university picker is exercised with.
@@ -98,3 +104,23 @@ def search_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Universities whose name contains 'medic', ignoring case."""
     return reports.search_universities(read_table(spark, data_dir, "universities"),
                                        SEARCH_TEXT)
+
+
+DASHBOARD_JSON_FILTERS = {"start": dt.date(2020, 1, 1), "end": dt.date(2025, 6, 30),
+                          "university_id": 17, "program_year": "THIRD_YEAR"}
+
+
+def dashboard_json(spark: SparkSession, data_dir: str, q: str = "college") -> DataFrame:
+    """All that the dashboard fetches for one choice of filters, as JSON records:
+    the monthly series from the stored rollup, the total, and the university
+    search for ``q``."""
+    parts = [
+        ("subs-over-time", subs_over_time(stored_rollup(spark, data_dir), **DASHBOARD_JSON_FILTERS)),
+        ("total-subs", reports.total_subs(*_three(spark, data_dir), **DASHBOARD_JSON_FILTERS)),
+        ("universities", reports.search_universities(read_table(spark, data_dir, "universities"), q)),
+    ]
+    union = None
+    for endpoint, rows in parts:
+        records = to_json_records(rows).select(F.lit(endpoint).alias("endpoint"), "value")
+        union = records if union is None else union.unionByName(records)
+    return union

@@ -21,7 +21,7 @@ from monthwise.session import fresh_output_path, table_location
 from monthwise.sources import csv as csv_io
 from monthwise.sources import snapshot
 from monthwise.sources.json import to_json_records
-from monthwise.sources.tables import read_table
+from monthwise.sources.tables import read_table, table_path
 
 # Filters the dashboard sends by default in these jobs.
 DASHBOARD_START = dt.date(2020, 2, 15)
@@ -31,6 +31,7 @@ DASHBOARD_PROGRAM_YEAR = "THIRD_YEAR"
 CHECK_MONTH = dt.date(2023, 3, 1)
 
 ROLLUP_TABLE = "monthly_rollup"
+ROLLUP_AFTER_CHANGES_TABLE = "monthly_rollup_after_changes"
 ROLLUP_BY_UNIVERSITY_TABLE = "monthly_rollup_by_university"
 
 
@@ -51,14 +52,29 @@ def live_rollup(spark: SparkSession, data_dir: str, strategy: str = "sweep") ->
     return intervals.monthly_rollup(subs, users, strategy=strategy)
 
 
-def store_rollup(spark: SparkSession, rollup: DataFrame, table: str, data_dir: str) -> DataFrame:
+def rollup_inputs(spark: SparkSession, folder: str) -> str:
+    """State of the tables the rollup is made from."""
+    return snapshot.input_state(spark, table_path(folder, "subscriptions"),
+                                table_path(folder, "users"))
+
+
+def store_rollup(spark: SparkSession, rollup: DataFrame, table: str, data_dir: str,
+                 inputs: str = "") -> DataFrame:
     """Publish ``rollup`` as a new snapshot version laid out by month and
     university, and read that version back."""
     path = snapshot.publish(rollup, table_location(spark, "snapshots", table, data_dir),
-                            range_by=("month",), sort_by=("month", "university_id"))
+                            range_by=("month",), sort_by=("month", "university_id"), inputs=inputs)
     return spark.read.parquet(path)
 
 
+def stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored four-key rollup, built first if it is absent or if the
+    tables have changed since."""
+    path = snapshot.current_version(spark, table_location(spark, "snapshots", ROLLUP_TABLE, data_dir),
+                                    rollup_inputs(spark, data_dir))
+    return spark.read.parquet(path) if path else build_monthly_rollup(spark, data_dir)
+
+
 # --- build_monthly_rollup ---------------------------------------------------
 
 BUILD_MONTHLY_ROLLUP_SQL = "WITH" + ROLLUP_CTE + "\nSELECT * FROM rollup"
@@ -70,7 +86,8 @@ def build_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     The new snapshot replaces the old one whole: readers see one version or
     the other, never a mix.
     """
-    return store_rollup(spark, live_rollup(spark, data_dir), ROLLUP_TABLE, data_dir)
+    inputs = rollup_inputs(spark, data_dir)
+    return store_rollup(spark, live_rollup(spark, data_dir), ROLLUP_TABLE, data_dir, inputs)
 
 
 BUILD_MONTHLY_ROLLUP_BY_UNIVERSITY_SQL = "WITH" + TOUCHES_CTE + """
@@ -173,7 +190,41 @@ SELECT month, COUNT(*) AS rollup_rows FROM rollup GROUP BY month"""
 
 def rollup_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Populated rollup groups per month, a check on the stored snapshot."""
-    return R.rollup_rows_by_month(build_monthly_rollup(spark, data_dir))
+    return R.rollup_rows_by_month(stored_rollup(spark, data_dir))
+
+
+PUBLISH_MONTHLY_REPORTS_SQL = "WITH" + ROLLUP_CTE + """
+SELECT 'subs_by_month' AS report, month, NULL::VARCHAR AS transaction_type,
+       CAST(SUM(subs) AS BIGINT) AS subs, NULL::BIGINT AS free_trials FROM rollup GROUP BY month
+UNION ALL
+SELECT 'subs_by_month_by_transaction', month, transaction_type, CAST(SUM(subs) AS BIGINT), NULL
+FROM rollup GROUP BY month, transaction_type
+UNION ALL
+SELECT 'subs_vs_free_trials', month, NULL,
+       CAST(SUM(subs) FILTER (WHERE transaction_type = 'PAID') AS BIGINT),
+       CAST(SUM(subs) FILTER (WHERE transaction_type = 'FREE_TRIAL') AS BIGINT)
+FROM rollup GROUP BY month HAVING SUM(subs) FILTER (WHERE transaction_type = 'PAID') IS NOT NULL"""
+
+
+def publish_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three saved monthly reports, each written as CSV from the stored
+    rollup; returns the lines of all three."""
+    rollup = stored_rollup(spark, data_dir)
+    by_type = ["month", F.asc_nulls_last("transaction_type")]
+    reports = [
+        ("subs_by_month", R.total_by_month(rollup), ["month"], TOTAL_BY_MONTH_SCHEMA),
+        ("subs_by_month_by_transaction", R.total_by_month_and_type(rollup), by_type,
+         TOTAL_BY_MONTH_AND_TYPE_SCHEMA),
+        ("subs_vs_free_trials", R.paid_vs_trials(rollup), ["month"], PAID_VS_TRIALS_SCHEMA),
+    ]
+    lines = []
+    for name, report, order_by, schema in reports:
+        written = _export(spark, report, name, order_by, schema)
+        lines.append(written.withColumnRenamed("total_subs", "subs").withColumn("report", F.lit(name)))
+    union = lines[0]
+    for part in lines[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    return union.select("report", "month", "transaction_type", "subs", "free_trials")
 
 
 # --- checks -----------------------------------------------------------------
@@ -224,7 +275,7 @@ GROUP BY month"""
 
 def subs_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard series for 2020-02-15..2024-04-10 at university 17."""
-    return R.subs_over_time(live_rollup(spark, data_dir), start=DASHBOARD_START,
+    return R.subs_over_time(stored_rollup(spark, data_dir), start=DASHBOARD_START,
                             end=DASHBOARD_END, university_id=DASHBOARD_UNIVERSITY)
 
 
@@ -235,7 +286,7 @@ FROM rollup WHERE program_year = 'THIRD_YEAR' GROUP BY month"""
 
 def subs_over_time_by_program_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard series filtered on program year THIRD_YEAR only."""
-    return R.subs_over_time(live_rollup(spark, data_dir),
+    return R.subs_over_time(stored_rollup(spark, data_dir),
                             program_year=DASHBOARD_PROGRAM_YEAR)
 
 
@@ -332,10 +383,13 @@ def active_subscribers_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_active_subscribers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct active users per month from mergeable sketches;
-    within about 1% relative standard deviation."""
-    subs, users = _tables(spark, data_dir)
-    return intervals.distinct_users_by_month(subs, users, approximate=True, rsd=0.01)
+    """Distinct active users per month, as a double.
+
+    Counting where each user's coverage starts and ends costs less than a
+    sketch of every (user, month), so the estimate is the exact count.
+    """
+    return active_subscribers_by_month(spark, data_dir).withColumn(
+        "subscribers", F.col("subscribers").cast("double"))
 
 
 ACTIVE_BY_DAY_SQL = """

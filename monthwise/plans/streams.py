@@ -61,14 +61,11 @@ STREAM_SUBSCRIPTION_CHANGES_SQL = APPLY_SUBSCRIPTION_CHANGES_SQL
 
 
 def stream_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into subscriptions continuously as it arrives:
-    each batch lands in the change log, and the merged table is then stored
-    as a new version."""
-    checkpoint, out = _folders(spark, "subscription_changes")
-    log, table = posixpath.join(out, "log"), posixpath.join(out, "table")
-    base = read_table(spark, data_dir, "subscriptions")
-    _run(jobs.log_changes(stream_table(spark, data_dir, "subscription_feed"), log, checkpoint))
-    return spark.read.parquet(jobs.compact(spark, base, log, table))
+    """Merge the change feed into subscriptions continuously as it arrives."""
+    checkpoint, table = _folders(spark, "subscription_changes")
+    _run(jobs.merge_changes(stream_table(spark, data_dir, "subscription_feed"),
+                            read_table(spark, data_dir, "subscriptions"), table, checkpoint))
+    return jobs.merged_table(spark, table)
 
 
 STREAM_FEED_COUNTS_BY_DAY_SQL = """

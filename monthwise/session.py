@@ -94,15 +94,14 @@ def fresh_output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the cluster's checkpoint folder."""
+    """Point ``DataFrame.checkpoint`` at the cluster's checkpoint folder, or at
+    one under the output folder where that is unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     checkpoint = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not checkpoint:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder")
-    sc.setCheckpointDir(checkpoint)
+    sc.setCheckpointDir(checkpoint or output_path(spark, "checkpoints"))
     return sc.getCheckpointDir()
 
 

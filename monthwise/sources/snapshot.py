@@ -11,6 +11,7 @@ behind.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 import uuid
 
@@ -26,10 +27,27 @@ def filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def new_version_name() -> str:
-    """Version names sort by creation time."""
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files below ``paths``: their names, sizes and times.
+
+    A table stored with the state of its inputs is current for as long as the
+    inputs still have that state.
+    """
+    found = []
+    for path in paths:
+        fs, jpath = filesystem(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toUri().getPath(), status.getLen(),
+                          status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
+def new_version_name(inputs: str = "") -> str:
+    """Version names sort by creation time and end in the state of their inputs."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"v{stamp}-{uuid.uuid4().hex[:8]}" + (f"-{inputs}" if inputs else "")
 
 
 def list_versions(spark: SparkSession, table: str) -> list[str]:
@@ -48,21 +66,24 @@ def list_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(names)
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed version, or None."""
-    versions = list_versions(spark, table)
+def current_version(spark: SparkSession, table: str, inputs: str = "") -> str | None:
+    """Path of the newest committed version, or None; with ``inputs``, of the
+    newest one made from inputs in that state."""
+    versions = [v for v in list_versions(spark, table) if v.endswith(f"-{inputs}" if inputs else "")]
     return posixpath.join(table, versions[-1]) if versions else None
 
 
 def publish(df: DataFrame, table: str, *, range_by=(), sort_by=(),
-            partition_by=()) -> str:
+            partition_by=(), inputs: str = "") -> str:
     """Write ``df`` as a new version of ``table`` and return its path.
 
+    ``inputs`` is the state of the tables it was made from (:func:`input_state`).
+
     ``range_by`` range-partitions the rows so each file covers a contiguous
     key range, and ``sort_by`` orders rows inside each file, so Parquet
     min/max statistics let later filters skip files and row groups.
     """
-    path = posixpath.join(table, new_version_name())
+    path = posixpath.join(table, new_version_name(inputs))
     if range_by:
         df = df.repartitionByRange(*range_by)
     if sort_by:

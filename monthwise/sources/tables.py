@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("universities", "users", "subscriptions", "users_raw",
-          "subscriptions_raw", "subscription_feed")
+          "subscriptions_raw", "subscription_feed", "user_feed")
 
 
 def table_path(data_dir: str, name: str) -> str:

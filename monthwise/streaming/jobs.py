@@ -11,10 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions.calendar import day_of, event_time, wall_clock
 from monthwise.operators.cleaning import SUBSCRIPTION_COLUMNS, clean_subscriptions
-from monthwise.operators.intervals import (USER_DIMENSIONS, expand_deltas, sweep_deltas,
-                                           with_month_bounds)
-from monthwise.operators.joins import user_attributes
-from monthwise.operators.merge import DELETE, UPSERT, apply_changes, latest_changes
+from monthwise.operators.intervals import combine_deltas, expand_deltas, monthly_deltas
+from monthwise.operators.merge import UPSERT, latest_changes
 from monthwise.sources import snapshot
 
 ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
@@ -40,113 +38,76 @@ def ingest_subscriptions(raw_stream: DataFrame, table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def rollup_deltas_stream(subs_stream: DataFrame, users: DataFrame, dims=ROLLUP_DIMS) -> DataFrame:
-    """The rollup's net monthly changes as a streaming aggregation.
-
-    Arriving subscriptions are joined to the static user table, and each
-    emits +1 in its first month and -1 after its last; state holds one sum
-    per group and change month, a size bounded by the calendar and the
-    groups. No watermark: a late subscription is never dropped.
-    """
-    user_dims = [d for d in dims if d in USER_DIMENSIONS]
-    joined = with_month_bounds(subs_stream.select("user_id", "term_start", "term_end",
-                                                  "transaction_type")) \
-        .join(user_attributes(users, user_dims), "user_id") \
-        .withColumn("terms", F.lit(1).cast("bigint"))
-    return sweep_deltas(joined, dims)
-
-
 def keep_rollup_current(subs_stream: DataFrame, users: DataFrame, snapshot_table: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the stored rollup current as subscriptions arrive.
 
-    The stream keeps net monthly changes per group; each micro-batch turns
-    the complete change table (small) into the rollup and publishes it as a
-    new snapshot version, so readers always see a complete rollup. The aggregation state
-    lives in the checkpoint: a restart resumes without counting a row twice,
-    and a replayed batch republishes the same rollup.
+    Each batch is reduced to its net monthly changes, as in the batch job, and
+    these are written under the batch's number; all batches' changes together
+    give the rollup, published as a new version. A replayed batch replaces its
+    own changes, so no row counts twice, and a late one is never dropped.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot.publish(expand_deltas(batch, ROLLUP_DIMS), snapshot_table,
+        folder = posixpath.join(snapshot_table, "changes")
+        (monthly_deltas(batch, users, ROLLUP_DIMS).coalesce(1).write.mode("overwrite")
+         .parquet(posixpath.join(folder, f"batch={batch_id}")))
+        deltas = combine_deltas(ROLLUP_DIMS, batch.sparkSession.read.parquet(folder).drop("batch"))
+        snapshot.publish(expand_deltas(deltas, ROLLUP_DIMS), snapshot_table,
                          range_by=("month",), sort_by=("month", "university_id"))
 
-    writer = (rollup_deltas_stream(subs_stream, users).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    writer = (subs_stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
     return _start(writer, trigger)
 
 
 CHANGE_COLUMNS = ("feed_seq", "op", *SUBSCRIPTION_COLUMNS)
 
 
-def log_changes(feed_stream: DataFrame, log_path: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Merge the change feed into a change log as it arrives.
+def merge_changes(feed_stream: DataFrame, initial: DataFrame, table: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Merge each batch of the change feed into ``table`` as it arrives.
 
-    Each micro-batch keeps the latest change per id within the batch and
-    writes it under ``<log_path>/batch=<id>``, replacing that folder, so a
-    batch replayed after a restart writes the same rows again. The work per
-    batch grows with the batch, not with the table. Use
-    :func:`merged_table` to read the table with every logged change applied,
-    and :func:`compact` to store it as the table's new version.
+    The stored table keeps each id's deciding change, deletes included, with its
+    ``feed_seq``, so an older change that comes later changes nothing, and
+    neither does a repeated delivery or a replayed batch. The first batch starts
+    from ``initial``. Every batch publishes a whole new version; a longer
+    trigger interval means fewer of them. Read it with :func:`merged_table`.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.where(F.col("op").isin(UPSERT, DELETE)).select(*CHANGE_COLUMNS)
-        (latest_changes(changes).write.mode("overwrite")
-         .parquet(posixpath.join(log_path, f"batch={batch_id}")))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = snapshot.current_version(spark, table)
+        state = spark.read.parquet(path) if path else initial.select(
+            F.lit(None).cast("bigint").alias("feed_seq"), F.lit(UPSERT).alias("op"), *SUBSCRIPTION_COLUMNS)
+        new = latest_changes(batch.select(*CHANGE_COLUMNS))
+        touched = state.join(new.select("id"), "id", "left_semi").select(*CHANGE_COLUMNS)
+        rest = state.join(new.select("id"), "id", "left_anti").select(*CHANGE_COLUMNS)
+        snapshot.publish(rest.unionByName(latest_changes(touched.unionByName(new))), table)
 
     writer = (feed_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+              .foreachBatch(merge))
     return _start(writer, trigger)
 
 
-def logged_changes(spark, log_path: str) -> DataFrame | None:
-    """All committed changes of the log, or None before the first batch."""
-    fs, jpath = snapshot.filesystem(spark, log_path)
-    if not fs.exists(jpath):
-        return None
-    committed = [st.getPath().toString() for st in fs.listStatus(jpath)
-                 if st.isDirectory() and st.getPath().getName().startswith("batch=")
-                 and fs.exists(st.getPath().suffix("/" + snapshot.SUCCESS_MARKER))]
-    if not committed:
-        return None
-    return spark.read.option("basePath", log_path).parquet(*committed).select(*CHANGE_COLUMNS)
-
-
-def merged_table(spark, base: DataFrame, log_path: str) -> DataFrame:
-    """``base`` with every logged change applied: per id the change with the
-    greatest ``feed_seq`` wins, whatever batch or order it arrived in."""
-    changes = logged_changes(spark, log_path)
-    if changes is None:
-        return base.select(*SUBSCRIPTION_COLUMNS)
-    return apply_changes(base, changes)
-
-
-def compact(spark, base: DataFrame, log_path: str, table: str) -> str:
-    """Store the merged table as a new version of ``table``; readers switch
-    to it whole. Logged changes stay valid on top of it, since re-applying
-    the latest change of an id changes nothing."""
-    return snapshot.publish(merged_table(spark, base, log_path), table)
+def merged_table(spark, table: str) -> DataFrame:
+    """The subscriptions in the newest version of a table kept by :func:`merge_changes`."""
+    return snapshot.read_current(spark, table).where(F.col("op") == UPSERT).select(*SUBSCRIPTION_COLUMNS)
 
 
-def feed_counts_by_day(feed_stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
+def feed_counts_by_day(feed_stream: DataFrame) -> DataFrame:
     """Distinct changes per arrival day and operation.
 
-    Repeated deliveries are dropped by ``feed_seq``. A repeat comes shortly
-    after the original, so the de-duplication state keeps each sequence
-    number for ``repeat_window`` of arrival (processing) time and then
-    forgets it; state stays bounded by the arrival rate. Nothing is dropped
-    for its ``received_at``: a change that comes days or months late still
-    counts in its own day.
+    Repeated deliveries are dropped by ``feed_seq``, however late they come; the
+    state keeps every sequence number, which is what the RocksDB state store is
+    for. Nothing is dropped for its ``received_at``: a change that comes days or
+    months late still counts in its own day.
     """
-    deduped = (feed_stream.withColumn("__arrived", F.current_timestamp())
-               .withWatermark("__arrived", repeat_window)
-               .dropDuplicatesWithinWatermark(["feed_seq"]))
-    return (deduped.groupBy(day_of("received_at").alias("day"), "op")
+    return (feed_stream.dropDuplicates(["feed_seq"])
+            .groupBy(day_of("received_at").alias("day"), "op")
             .agg(F.count(F.lit(1)).alias("changes")))
 
 
 def count_feed_by_day(feed_stream: DataFrame, table: str, checkpoint: str,
-                      repeat_window: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> StreamingQuery:
     """Keep per-day change counts stored, updated as the feed arrives.
 
     Counts are one row per day and operation; each batch publishes them all
@@ -155,7 +116,7 @@ def count_feed_by_day(feed_stream: DataFrame, table: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         snapshot.publish(batch, table)
 
-    writer = (feed_counts_by_day(feed_stream, repeat_window).writeStream.outputMode("complete")
+    writer = (feed_counts_by_day(feed_stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return _start(writer, trigger)
 
@@ -166,8 +127,8 @@ def new_subscriptions_hourly(feed_stream: DataFrame, known_ids: DataFrame,
     """Hourly counts of new subscriptions from the change feed.
 
     A new subscription is an upsert for an id that is not in ``known_ids``
-    (a static table with column ``id``); within the watermark horizon an id
-    counts once, which also drops repeated deliveries. A window is final,
+    (a static table with column ``id``); an id counts once, with the first
+    upsert to arrive, so later updates and repeated deliveries add nothing. A window is final,
     and emitted once, after the watermark passes its end; changes arriving
     later than ``allowed_lateness`` behind the latest seen are dropped.
     """
@@ -175,7 +136,7 @@ def new_subscriptions_hourly(feed_stream: DataFrame, known_ids: DataFrame,
                .join(known_ids.select("id"), "id", "left_anti")
                .withColumn("__event", event_time("received_at"))
                .withWatermark("__event", allowed_lateness)
-               .dropDuplicatesWithinWatermark(["id"]))
+               .dropDuplicates(["id"]))
     return (inserts.groupBy(F.window("__event", window).alias("w"))
             .agg(F.count(F.lit(1)).alias("new_subscriptions"))
             .select(wall_clock("w.start").alias("window_start"),

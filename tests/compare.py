@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("universities", "users", "subscriptions", "users_raw",
-          "subscriptions_raw", "subscription_feed")
+          "subscriptions_raw", "subscription_feed", "user_feed")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

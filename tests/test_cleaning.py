@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.functions.parsing import parse_wallclock, truncated_id
+from monthwise.functions.predicates import name_matches
 from monthwise.operators import cleaning
 from monthwise.schemas import SUBSCRIPTIONS_RAW, USERS_RAW
 
@@ -92,3 +93,29 @@ def test_drop_column_at_uses_position_not_name(spark):
         .toDF("x", "c", "c", "y")
     out = cleaning.drop_column_at(df, 2)
     assert out.columns == ["x", "c", "y"] and tuple(out.first()) == (1, "a", 2)
+
+
+@pytest.mark.parametrize("text,value", [("9007199254740993", 9007199254740993), ("-1.9", -1),
+                                        (".5", 0), ("7.", 7), (" 8.0 ", 8), ("", None), (None, None)])
+def test_decimal_ids_keep_every_digit(spark, text, value):
+    df = spark.createDataFrame([(text,)], "c string")
+    assert df.select(truncated_id("c")).first()[0] == value
+
+
+@pytest.mark.parametrize("text", ["7d", "7.0f", "0x1p3", " ", ".", "1e", "NaN", "9223372036854775808"])
+def test_other_text_is_no_id(spark, text):
+    df = spark.createDataFrame([(text,)], "c string")
+    with pytest.raises(Exception, match="not a numeric id"):
+        df.select(truncated_id("c")).collect()
+
+
+@pytest.mark.parametrize("text", ["2024-01-01 23:59:60.000", "2024-01-01 10:00:00.000\n"])
+def test_impossible_timestamps_are_null(spark, text):
+    df = spark.createDataFrame([(text,)], "c string")
+    assert df.select(parse_wallclock("c")).first()[0] is None
+
+
+def test_backslash_pairs_stay_together(spark):
+    # Made-up school name with a backslash.
+    df = spark.createDataFrame([("a\\x school",)], "name string")
+    assert df.where(name_matches("a\\\\x")).count() == 1

@@ -41,12 +41,3 @@ def hot_dir(spark, tmp_path_factory):
 def test_hot_account_matches_sql(spark, hot_dir, module, name):
     assert_matches_sql(getattr(module, name)(spark, hot_dir),
                        getattr(module, name.upper() + "_SQL"), hot_dir)
-
-
-def test_hot_account_chains_take_the_two_level_path(spark, hot_dir):
-    from monthwise.operators import sequences
-    from monthwise.sources.tables import read_table
-    subs = read_table(spark, hot_dir, "subscriptions")
-    # The hot account has 3,000 distinct starts, over this window limit.
-    split = sequences.renewal_chains(subs, window_limit=1_000)
-    assert_matches_sql(split, behaviour.RENEWAL_CHAINS_SQL, hot_dir)

@@ -4,9 +4,8 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from monthwise.operators import cleaning, merge
+from monthwise.operators import merge
 from monthwise.operators.loading import (LoadRejected, quarantine_subscriptions,
                                          quarantine_users, strict_load)
 from monthwise.plans.loading import subscription_rules, university_rules
@@ -124,18 +123,17 @@ def test_latest_per_key_collapses_hot_key(spark):
     df = spark.createDataFrame(rows, "k long, seq long, v string")
     got = {r.k: r.seq for r in merge.latest_per_key(df, "k", "seq").collect()}
     assert got == {1: 499, 2: 0}
-    assert cleaning is not None and F is not None
 
 
 def test_csv_load_binds_by_position_and_fails_on_bad_rows(spark, tmp_path):
     from monthwise.operators.loading import load_csv_table
     # Made-up export; its header names differ from the table's on purpose.
     good = tmp_path / "good.csv"
-    good.write_text("a,b,c,d,e\n1,Alder,AC,USA,\n2,\"Birch, School\",,Canada,ON\n")
+    good.write_text("a,b,c,d,e\n1,Alder,AC,USA,\n2,\"Birch, School\",,Canada,\"\"\n")
     table = str(tmp_path / "t")
     load_csv_table(spark, str(good), UNIVERSITIES, university_rules, table, str(tmp_path / "r1"))
     rows = sorted(tuple(r) for r in snapshot.read_current(spark, table).collect())
-    assert rows == [(1, "Alder", "AC", "USA", None), (2, "Birch, School", None, "Canada", "ON")]
+    assert rows == [(1, "Alder", "AC", "USA", None), (2, "Birch, School", None, "Canada", "")]
     bad = tmp_path / "bad.csv"
     bad.write_text("a,b,c,d,e\n1,Alder,AC,USA,NY,extra\n")
     with pytest.raises(Exception):

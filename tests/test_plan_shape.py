@@ -57,22 +57,14 @@ def test_rollup_pre_aggregates_before_every_shuffle(spark, tiny_dir):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_university_broadcast_is_size_checked(spark, tiny_dir):
-    from monthwise.operators.joins import bounded_broadcast
-    unis = read_table(spark, tiny_dir, "universities")
-    assert "broadcast" in bounded_broadcast(unis, 10_000)._jdf.queryExecution().logical() \
-        .toString().lower()
-    assert "broadcast" not in bounded_broadcast(unis, 10)._jdf.queryExecution().logical() \
-        .toString().lower()
+def test_reports_read_only_the_stored_rollup(spark, tiny_dir):
+    from monthwise.plans import monthly
+    plan = plan_of(monthly.subs_over_time(spark, tiny_dir))
+    assert "monthly_rollup" in plan and "subscriptions.parquet" not in plan
 
 
-def test_hot_keys_join_through_a_broadcast(spark, tiny_dir):
-    from monthwise.operators.joins import hot_keys
+def test_distinct_users_are_not_expanded_into_months(spark, tiny_dir):
     subs = read_table(spark, tiny_dir, "subscriptions")
-    users = read_table(spark, tiny_dir, "users")
-    hot = hot_keys(subs, "user_id", min_rows=100)
-    assert hot == [100001]
-    split = intervals.subscription_months(subs, users, hot_user_rows=100)
-    plain = intervals.subscription_months(subs, users, hot_user_rows=10 ** 12)
-    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    assert "BroadcastHashJoin" in plan_of(split)
+    plan = plan_of(intervals.distinct_users_by_month(subs))
+    explodes = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert explodes and all("user_id" not in line for line in explodes if "sequence" in line)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 
-MODULES = ["monthly", "dashboard", "loading", "quality", "changes", "behaviour", "streams"]
+MODULES = ["monthly", "dashboard", "loading", "quality", "changes", "behaviour", "history", "streams"]
 
 
 def _cases():
@@ -43,6 +43,8 @@ def test_core_jobs_match_sql_at_smallest_scale(spark, tiny_dir, fn):
                        tiny_dir)
 
 
-def test_data_folder_is_not_written(tiny_dir):
+def test_data_folder_is_not_written(spark, tiny_dir):
+    from monthwise.plans import monthly
     before = sorted(os.listdir(tiny_dir))
+    monthly.build_monthly_rollup(spark, tiny_dir)
     assert before == sorted(os.listdir(tiny_dir))

@@ -70,11 +70,7 @@ def test_overlaps_match_brute_force(spark, rows):
 def test_chains_match_brute_force(spark, rows):
     subs = spark.createDataFrame(rows, SUBSCRIPTIONS)
     want = brute.chains(rows)
-    # Per-user windows only; two-level sums for every user; and a mix,
-    # where users with two or more distinct starts take the two-level path.
-    for limits in ({}, {"window_limit": 1, "heavy_limit": 0}, {"window_limit": 2}):
-        got = sorted(tuple(r) for r in sequences.renewal_chains(subs, **limits).collect())
-        assert got == want, limits
+    assert sorted(tuple(r) for r in sequences.renewal_chains(subs).collect()) == want
 
 
 @SETTINGS
@@ -131,11 +127,8 @@ def test_month_counts_ignore_session_time_zone(spark, tiny_dir):
     assert before == after
 
 
-def test_distinct_users_approximation_is_close(spark, small_dir):
-    from monthwise.sources.tables import read_table
-    subs, users = read_table(spark, small_dir, "subscriptions"), read_table(spark, small_dir, "users")
-    exact = {r.month: r.subscribers for r in intervals.distinct_users_by_month(subs, users).collect()}
-    approx = {r.month: r.subscribers
-              for r in intervals.distinct_users_by_month(subs, users, approximate=True).collect()}
-    assert exact.keys() == approx.keys()
-    assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+def test_one_busy_user_counts_once(spark):
+    t = dt.datetime(2024, 3, 1)
+    rows = [(i, 7 if i < 3000 else i, t, t, "PAID") for i in range(3014)]
+    subs = spark.createDataFrame(rows, SUBSCRIPTIONS)
+    assert [r.subscribers for r in intervals.distinct_users_by_month(subs).collect()] == [15]

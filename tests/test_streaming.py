@@ -44,24 +44,18 @@ def test_change_stream_ignores_older_changes_arriving_late(spark, tmp_path):
                                      (3, 3, t, t, "PAID")],
                                     "id long, user_id long, term_start timestamp_ntz, "
                                     "term_end timestamp_ntz, transaction_type string")
-    source, log, ckpt = (str(tmp_path / p) for p in ("feed", "log", "ckpt"))
-    assert jobs.merged_table(spark, initial, log).count() == 3
+    source, table, ckpt = (str(tmp_path / p) for p in ("feed", "table", "ckpt"))
     land(spark.createDataFrame(newer, SUBSCRIPTION_FEED), source, "a")
     stream = stream_files(spark, source + "/*", SUBSCRIPTION_FEED)
-    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
+    jobs.merge_changes(stream, initial, table, ckpt, ONE).awaitTermination()
     land(spark.createDataFrame(older, SUBSCRIPTION_FEED), source, "b")
     stream = stream_files(spark, source + "/*", SUBSCRIPTION_FEED)
-    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
-    jobs.log_changes(stream, log, ckpt, ONE).awaitTermination()
-    got = jobs.merged_table(spark, initial, log)
+    jobs.merge_changes(stream, initial, table, ckpt, ONE).awaitTermination()
+    jobs.merge_changes(stream, initial, table, ckpt, ONE).awaitTermination()
+    got = jobs.merged_table(spark, table)
     want = merge.apply_changes(initial, spark.createDataFrame(newer + older, SUBSCRIPTION_FEED))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r.id: r.user_id for r in got.collect()} == {1: 7, 3: 3}
-    table = str(tmp_path / "table")
-    jobs.compact(spark, initial, log, table)
-    compacted = snapshot.read_current(spark, table)
-    again = jobs.merged_table(spark, compacted, log)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_rollup_stream_equals_batch_rollup(spark, tiny_dir, tmp_path):
@@ -109,7 +103,9 @@ def test_hourly_new_subscriptions_drop_changes_behind_the_watermark(spark, tmp_p
              change(3, t + dt.timedelta(minutes=7), 1), change(4, t + 5 * h, 101),
              change(5, t + 5 * h, 102, "delete")]
     # Arrives after the watermark has passed 10:00-11:00, so it is dropped.
-    late = [change(6, t + dt.timedelta(minutes=30), 103), change(7, t + 9 * h, 104)]
+    # An update hours after its insert is no new subscription.
+    late = [change(6, t + dt.timedelta(minutes=30), 103), change(7, t + 6 * h, 100),
+            change(8, t + 9 * h, 104), change(9, t + 14 * h, 105)]
     known = spark.createDataFrame([(1,)], "id long")
     source, table, ckpt = (str(tmp_path / p) for p in ("feed", "out", "ckpt"))
     land(spark.createDataFrame(first, SUBSCRIPTION_FEED), source, "a")
@@ -119,4 +115,4 @@ def test_hourly_new_subscriptions_drop_changes_behind_the_watermark(spark, tmp_p
     jobs.count_new_subscriptions(stream_files(spark, source + "/*", SUBSCRIPTION_FEED), known,
                                  table, ckpt, trigger=ONE).awaitTermination()
     got = {r.window_start: r.new_subscriptions for r in spark.read.parquet(table).collect()}
-    assert got == {t: 1, t + 5 * h: 1}
+    assert got == {t: 1, t + 5 * h: 1, t + 9 * h: 1}
