@@ -116,7 +116,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "d
     A run counts if it holds at least ``min_words`` words. The copy in the text
     with the smallest id stays (null ids come last), within a text the first. A
     text that only repeats others ends up empty; its row stays. Blank lines
-    within a deleted run go with it. Null texts stay null. Rows alike in id and
+    between deleted lines go with them. Null texts stay null. Rows alike in id and
     text count as one text and share its result. All other columns are kept;
     ``report`` names one more for the deleted lines, an array of ``first`` and
     ``last`` line, from 0.

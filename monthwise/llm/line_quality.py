@@ -94,17 +94,24 @@ class LineModel:
         return best_labels(scores, np.cumsum(full) - full, full, moves).astype(bool)
 
 
-def _fit(features: np.ndarray, content: np.ndarray, penalty: float = 1e-5, rounds: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method."""
+def _fit(features: np.ndarray, content: np.ndarray, penalty: float = 1e-5, rounds: int = 50) -> np.ndarray:
+    """Logistic regression by Newton's method, with steps halved until they help."""
+    def loss(weights: np.ndarray) -> float:
+        scores = features @ weights
+        return np.mean(np.logaddexp(0, scores) - content * scores) + penalty / 2 * weights @ weights
+
     weights = np.zeros(features.shape[1])
+    best = loss(weights)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(features @ weights, -500, 500)))
         slope = features.T @ (content - p) / len(features) - penalty * weights
         bend = (features * (p * (1 - p))[:, None]).T @ features / len(features)
         step = np.linalg.solve(bend + penalty * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        while (new := loss(weights + step)) > best and np.abs(step).max() > 1e-6:
+            step /= 2
+        if new > best - 1e-9:
             break
+        weights, best = weights + step, new
     return weights
 
 

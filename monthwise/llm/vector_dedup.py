@@ -3,7 +3,7 @@
 Filters are directions; a vector passes all whose product with it exceeds a
 threshold. A direction joins one random codeword for the first half of the
 (rotated) dimensions with one for the second, so a thousand codewords a half
-make a million filters, and a vector's list is decoded from its products with
+make a code of a million filters, and a vector's list is decoded from its products with
 the codewords alone: only those that can still reach the threshold with the
 best of the other half are combined. Vectors that share a filter are
 candidates, and their cosine decides.
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from monthwise.llm.common import group_ids, stored
 
 CODEWORDS = 1024
-# A vector passes about 30 filters; two with cosine 0.93 share about a dozen.
+# A vector passes about 30 filters of a code. Two with cosine 0.93 share none in
+# one code of eight, and in none of three codes in one case of 500.
 CAP = 4.0
+CODES = 3
 CHUNK = 512
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=16)
 def codewords(dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Two halves of filter directions, rotated together."""
     random = np.random.default_rng([seed, dims])
@@ -37,12 +39,16 @@ def codewords(dims: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             turn[:, half:] @ random.standard_normal((dims - half, CODEWORDS)))
 
 
-def passed_filters(vectors: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a row of ``vectors`` (length 1 each) and the number of a filter it passes."""
-    first, second = (vectors @ words for words in codewords(vectors.shape[1], seed))
-    row, a = np.nonzero(first >= CAP - second.max(axis=1)[:, None])
-    at, b = np.nonzero(first[row, a][:, None] + second[row] >= CAP)
-    return row[at], a[at] * CODEWORDS + b
+    rows, filters = [], []
+    for code in range(CODES):
+        first, second = (vectors @ words for words in codewords(vectors.shape[1], code))
+        row, a = np.nonzero(first >= CAP - second.max(axis=1)[:, None])
+        at, b = np.nonzero(first[row, a][:, None] + second[row] >= CAP)
+        rows.append(row[at])
+        filters.append((code * CODEWORDS + a[at]) * CODEWORDS + b)
+    return np.concatenate(rows), np.concatenate(filters)
 
 
 def _norm(vector: Column) -> Column:
