@@ -53,8 +53,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 class Vocabulary:
     """What the tasks know of the training tokens.
 
-    ``place`` numbers the frequent words, the most frequent first; ``counts``
-    has theirs. Per last byte of the words without a class of their own:
+    ``place`` numbers the end and the frequent words, the most frequent first;
+    ``counts`` has theirs. Per last byte of the words without a class of their own:
     ``shared`` their tokens, ``unseen`` the probability of a new word.
     """
 
@@ -83,15 +83,22 @@ def _last_byte(word: Column) -> Column:
 
 
 def vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
-    """Gather the ``frequent`` most frequent words and sums over all others."""
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    found = [bytes(word) for word in top["word"]]
+    """Gather up to ``frequent`` of the most frequent words and sums over all others."""
+    # Words are counted by the size of their count first, so that no more than
+    # those to keep ever reach the driver.
+    size = F.floor(32 * F.log2("n"))
+    sizes = sorted(((r["size"], r["words"]) for r in counts.groupBy(size.alias("size"))
+                    .agg(F.count("*").alias("words")).collect()), reverse=True)
+    kept, least = 0, float("inf")
+    for step, number in sizes:
+        if kept + number > frequent:
+            break
+        kept, least = kept + number, step
+    top = counts.where((size >= F.lit(least)) | (F.length("word") == 0)).toArrow()
+    top = dict(zip(top["word"].to_pylist(), top["n"].to_pylist(), strict=True))
     # The end of a text has no last byte and always needs a class of its own.
-    if END in found[OWN_CLASS:]:
-        at = found.index(END)
-        order = [at, *(i for i in range(len(found)) if i != at)]
-        found, top = [found[i] for i in order], top.iloc[order]
-    numbers = top["n"].to_numpy(dtype=np.int64)
+    found = [END, *sorted(top.keys() - {END}, key=lambda w: (-top[w], w))]
+    numbers = np.array([top.get(w, 0) for w in found], dtype=np.int64)
     sums = counts.groupBy(_last_byte(F.col("word")).alias("last")).agg(
         F.sum("n").alias("n"), F.count("*").alias("words"),
         F.count(F.when(F.col("n") == 1, 1)).alias("once")).collect()
@@ -196,7 +203,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 own = number[number >= 0]
                 mixed = number >= OWN_CLASS
                 total += (logs[number[mixed]] + among[kind[mixed] - OWN_CLASS]).sum()
-                rows.append((len(number), len(own), base[own].sum(), total))
+                rows.append((len(number), np.count_nonzero(known.counts[own]), base[own].sum(), total))
                 rare.append([found[at + 1] for at in np.flatnonzero(number < 0).tolist()])
             n, had, plain, total = np.array(rows, dtype=np.float64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(

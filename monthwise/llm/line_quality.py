@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_col: str =
                 ["good", "lines"])
 
     got = [(r["good"], np.array(r["lines"]).reshape(-1, FEATURES)) for r in
-           texts.mapInArrow(features, "good int, lines array<double>").toLocalIterator() if r["lines"]]
+           texts.mapInArrow(features, "good int, lines array<double>").collect() if r["lines"]]
     if len({good for good, _ in got}) < 2:
         return LineModel(np.eye(FEATURES)[0], 0.0)
     lines = np.concatenate([x for _, x in got])

@@ -260,6 +260,8 @@ def test_text_scores_match_plain_counts(spark):
         if i % 5 == 0:
             model, plain = model + got[i]["score"], plain + want
     assert model > plain
+    untaught = language_model.score_texts(frame, frame["doc_id"] < 0).collect()
+    assert len(untaught) == len(rows) and all(r["n_known"] == 0 and r["score"] < 0 for r in untaught)
 
 
 def test_next_class_probabilities_add_up():
