@@ -28,8 +28,8 @@ def _lines(text: Column) -> Column:
 
 def _full_lines(lines: Column) -> Column:
     """Places of lines that hold a word; blank lines never part a run."""
-    return F.filter(F.sequence(F.lit(0), F.size(lines) - 1),
-                    lambda i: F.get(lines, i).rlike(WORD_PATTERN))
+    return F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(WORD_PATTERN), i)),
+                    lambda i: i.isNotNull())
 
 
 def _ranked(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -127,14 +127,14 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "d
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     rows = rows.select("_key.*", "_row").join(cuts, TEXT, "left")
     text = F.col("_row").getField(text_col)
-    lines, places = _lines(text), _full_lines(_lines(text))
-    rows = rows.withColumn("_places", F.when(F.col("_cuts").isNotNull(), places))
-    cut_lines = F.transform("_cuts", lambda c: F.struct(
-        F.get("_places", c["first"]).alias("first"), F.get("_places", c["last"]).alias("last")))
-    rows = rows.withColumn("_cuts", cut_lines)
-    until = F.concat(F.transform("_cuts", lambda c: c["first"]), F.array(F.size(lines)))
+    # Each in a column of its own, so that a text is split once and not per line.
+    rows = rows.withColumn("_lines", F.when(F.col("_cuts").isNotNull(), _lines(text)))
+    rows = rows.withColumn("_places", _full_lines(F.col("_lines")))
+    rows = rows.withColumn("_cuts", F.transform("_cuts", lambda c: F.struct(
+        F.get("_places", c["first"]).alias("first"), F.get("_places", c["last"]).alias("last"))))
+    until = F.concat(F.transform("_cuts", lambda c: c["first"]), F.array(F.size("_lines")))
     since = F.concat(F.array(F.lit(0)), F.transform("_cuts", lambda c: c["last"] + 1))
-    kept = F.flatten(F.zip_with(since, until, lambda a, b: F.slice(lines, a + 1, b - a)))
+    kept = F.flatten(F.zip_with(since, until, lambda a, b: F.slice("_lines", a + 1, b - a)))
     new = F.when(F.col("_cuts").isNull(), text).otherwise(F.array_join(kept, "\n"))
     columns = [new.alias(c) if c == text_col else F.col("_row").getField(c).alias(c)
                for c in docs.columns]
