@@ -97,8 +97,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
                    .select(*TEXT, "id", "at", "n", "head", "tail"), "line_runs")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", *TEXT, "at")
     interval = ["n", "head", "tail"]
-    first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = (named.join(first.where("copies > 1"), interval).where(place != F.col("first"))
+    # Stored, so that the join deals both sides anew and can split a run with very many copies.
+    first = stored(named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+                   .where("copies > 1").drop("copies"), "first_runs")
+    later = (named.join(first, interval).where(place != F.col("first"))
              .select(*TEXT, at.alias("first"), (at + F.col("n") - 1).alias("last")))
 
     order = Window.partitionBy(*TEXT).orderBy("first", "last")
