@@ -97,7 +97,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                 fingerprints(F.col(text_col), shingle).alias("print")), "prints")
     nodes = prints.groupBy(F.col("print").alias("node")).agg(F.min("id").alias("id"))
     links = close_fingerprints(nodes.withColumnRenamed("node", "print"), max_bits)
-    groups = group_ids(nodes, links).withColumnRenamed("node", "print")
+    # Stored, so that the join deals both sides anew and can split a print with very many copies.
+    groups = stored(group_ids(nodes, links).withColumnRenamed("node", "print"), "groups")
     return prints.join(groups, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
