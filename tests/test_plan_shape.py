@@ -59,8 +59,9 @@ def test_rollup_pre_aggregates_before_every_shuffle(spark, tiny_dir):
 
 def test_reports_read_only_the_stored_rollup(spark, tiny_dir):
     from monthwise.plans import monthly
-    plan = plan_of(monthly.subs_over_time(spark, tiny_dir))
-    assert "monthly_rollup" in plan and "subscriptions.parquet" not in plan
+    # Plans cut long paths short, so the files themselves are asked for.
+    files = monthly.subs_over_time(spark, tiny_dir).inputFiles()
+    assert files and all("monthly_rollup" in file for file in files)
 
 
 def test_distinct_users_are_not_expanded_into_months(spark, tiny_dir):
