@@ -38,8 +38,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    pieces = packing.token_pieces(docs, rank_file(), SEQUENCE_TOKENS, with_ids=False)
+    """The token ids of each piece of each document, and its place in the training sequences."""
+    pieces = packing.token_pieces(docs, rank_file(), SEQUENCE_TOKENS)
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -35,9 +35,9 @@ def bucket(id_column: str, parts: int) -> F.Column:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    """The token ids of each piece of each document, and its place in sequences of 2048 tokens."""
     docs = read_table(spark, sf_dir, "documents")
-    pieces = packing.token_pieces(docs, rank_file(), SEQUENCE_TOKENS, with_ids=False)
+    pieces = packing.token_pieces(docs, rank_file(), SEQUENCE_TOKENS)
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -10,9 +10,11 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from monthwise.llm import (fingerprint_dedup, language_id, language_model, line_dedup, line_quality,
-                           packing, source_mix)
+                           packing, queries, source_mix)
 from monthwise.llm.common import linked_groups, words
+from monthwise.sources.tables import read_table
 
 DOCS = "doc_id long, text string, lang string, source string, _row string, node long"
 
@@ -172,6 +174,17 @@ def test_packing_loses_no_token(spark):
     assert sum(map(len, texts.values())) > 0.9 * 256 * len(packs)
 
 
+def test_packed_sequences_hold_their_tokens(spark, small_dir):
+    texts = {r["doc_id"]: r["text"] or "" for r in read_table(spark, small_dir, "documents").collect()}
+    encode = packing.encoder(open(queries.rank_file(), "rb").read()).encode_ordinary
+    for packed in (queries.packed_sequences(spark, small_dir),
+                   corpus_pipeline.packed_sequences(spark, read_table(spark, small_dir, "documents"), small_dir)):
+        found = {}
+        for r in packed.orderBy("doc_id", "start").collect():
+            found.setdefault(r["doc_id"], []).extend(r["ids"])
+        assert found == {i: [*encode(text), packing.END_ID] for i, text in texts.items()}
+
+
 def test_patterns_use_up_the_histogram():
     pick = random.Random(4)
     counts = {pick.randrange(1, 2049): pick.randrange(1, 10 ** 6) for _ in range(500)}
