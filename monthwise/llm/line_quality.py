@@ -56,16 +56,15 @@ def line_features(line: str, words: list[str], repeated: bool) -> tuple[float, .
     distinct = len(set(words)) / len(words)
     signs = sum(len(w) == 1 and not w.isalnum() for w in words) / len(words)
     return (1.0, signs, min(len(words), 50) / 50, letters / len(words) / 10, 10 * symbols / chars, capitals,
-            min(loud, 1.0), distinct, float(repeated), float(line.rstrip()[-1] in ".!?"))
+            min(loud, 1.0), distinct, float(repeated), float(words[-1][-1] in ".!?"))
 
 
 def count(text: str | None) -> Counts:
     text = text or ""
     lines, sizes, seen, repeats = [], [], set(), 0
     for line in text.split("\n"):
-        # Words end at ASCII white space only; a text rarely holds any other.
-        words = line.split() if line.isascii() else [
-            w.decode("utf-8", "surrogatepass") for w in line.encode("utf-8", "surrogatepass").split()]
+        # Bytes split at the six ASCII white-space characters only, unlike strings.
+        words = [w.decode("utf-8", "surrogatepass") for w in line.encode("utf-8", "surrogatepass").split()]
         if words:
             again = line in seen
             seen.add(line)

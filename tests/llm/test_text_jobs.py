@@ -256,6 +256,12 @@ def test_quality_counts_and_verdict(spark):
     assert line_quality.rate_documents(docs(spark, []), model).count() == 0
 
 
+def test_quality_words_end_at_ascii_space_only():
+    found = line_quality.count("one two.\n\u00a0\n\u3000 \na\x1cb c")
+    assert found.words == [2, 1, 1, 2] and found.totals[0] == 6
+    assert found.lines[:, -1].tolist() == [1, 0, 0, 0]
+
+
 def test_text_scores_match_plain_counts(spark):
     rows = [(i, prose("aa" if i % 2 else "bb", i, 40), None, "") for i in range(200)]
     rows += [r for r in ODD if r[0] not in (None, 7004)]
