@@ -2,8 +2,8 @@
 
 Pages of a host that lie next to each other by URL path share their frame:
 menus, headers, notices, footers. The lines around the article are aligned
-with those of the nearest page by longest common subsequence, and shared
-lines go. What differs from page to page and still is no article, such as
+with those of the nearest page of other content by longest common
+subsequence, and shared lines go. What differs from page to page and still is no article, such as
 adverts or comments, is told by its element's name or class.
 """
 
@@ -13,7 +13,7 @@ import os
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.common import numbered, row_key, stored
@@ -30,6 +30,8 @@ ARTICLE = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
+# How many pages to either side may serve for comparison.
+REACH = 3
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -123,6 +125,23 @@ def shared_lines(own: list[int], other: list[int]) -> list[int]:
     return found[::-1]
 
 
+def pattern(path: str, lines: list[int], content: set[int], sides: list[dict]) -> dict | None:
+    """The page among ``sides`` to compare with: the one whose path agrees the longest,
+    then the one that shares the most lines.
+
+    A page that holds all of this one's content, or nothing else, may be another
+    version of it, such as one to print, and would take the article away. It
+    serves only if all pages around hold all of the content, which then is frame.
+    """
+    def nearness(side: dict) -> tuple:
+        return (len(os.path.commonprefix([path, side["path"]])), len(set(lines) & set(side["frame"])), side["path"])
+
+    others = [x for x in sides if not content <= set(x["content"]) and not content >= set(x["content"])]
+    if not others and len(sides) > 1 and all(content <= set(x["content"]) for x in sides):
+        others = sides
+    return max(others, key=nearness, default=None)
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
               html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: ``id_col, url_col, text``.
@@ -147,33 +166,39 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         row_key(F.col(id_col), F.col(url_col), F.col(html_col)).alias("key"),
         split(html_col).alias("lines")), "page_lines")
 
-    around = F.filter("lines", lambda x: ~x["article"])
+    def hashes(keep) -> Column:
+        return F.transform(F.filter("lines", keep), lambda x: F.xxhash64(x["text"]))
+
     url = F.coalesce("page.url", F.lit(""))
+    # Only lines that no element marks as frame wait for the comparison.
     frames = parsed.select(
         "key.*", F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:(?:[a-zA-Z]+:)?//[^/?#]*)?([^#]*)", 1).alias("path"),
-        F.transform(around, lambda x: F.xxhash64(x["text"])).alias("frame")).dropDuplicates(["hi", "lo"])
-    placed = stored(numbered(frames, ["host", "path", "hi", "lo"], "place"), "page_frames")
-    near = placed.select("host", "place", F.struct("path", "frame").alias("near"))
-    both = placed
-    for side, step in (("before", 1), ("after", -1)):
-        both = both.join(near.select("host", (F.col("place") + step).alias("place"),
-                                     F.col("near").alias(side)), ["host", "place"], "left")
+        hashes(lambda x: ~x["article"]).alias("frame"),
+        F.array_sort(F.array_distinct(hashes(lambda x: ~x["frame"]))).alias("content"),
+        F.exists("lines", lambda x: ~x["article"] & ~x["frame"]).alias("waits")).withColumn(
+            "copy", F.xxhash64("content"))
+    # Copies share one place, so the pages next to it have other content.
+    groups = frames.groupBy("host", "copy").agg(
+        F.min(F.struct("path", "hi", "lo", "frame", "content")).alias("first"),
+        F.max("waits").alias("waits")).select("host", "copy", "waits", "first.*")
+    placed = stored(numbered(groups, ["host", "path", "hi", "lo"], "place"), "page_frames")
+    near = placed.select("host", "place", F.struct("path", "frame", "content").alias("near"))
+    around = F.array(*(F.col("place") + step for step in range(-REACH, REACH + 1) if step))
+    sides = (placed.where("waits").select("host", "copy", F.explode(around).alias("place"))
+             .join(near, ["host", "place"]).groupBy("host", "copy").agg(F.collect_list("near").alias("sides")))
+    both = frames.where("waits").dropDuplicates(["hi", "lo"]).join(sides, ["host", "copy"])
 
     @F.arrow_udf("array<int>")
-    def shared(path: pa.Array, frame: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    def shared(path: pa.Array, frame: pa.Array, content: pa.Array, sides: pa.Array) -> pa.Array:
         found = []
-        for own, lines, *sides in zip(*(x.to_pylist() for x in (path, frame, before, after)), strict=True):
-            # The nearest page is the one whose path agrees the longest.
-            near = max((x for x in sides if x), default=None,
-                       key=lambda x: len(os.path.commonprefix([own, x["path"]])))
+        for own, lines, text, others in zip(*(x.to_pylist() for x in (path, frame, content, sides)), strict=True):
+            near = pattern(own, lines, set(text), others)
             found.append(shared_lines(lines, near["frame"]) if near else [])
         return pa.array(found, type=pa.list_(pa.int32()))
 
-    cuts = both.select("hi", "lo", shared("path", "frame", "before", "after").alias("shared"))
-    # Only lines that no element marks as frame wait for the comparison.
-    unmarked = parsed.where(F.exists("lines", lambda x: ~x["article"] & ~x["frame"])).select("key.*").distinct()
-    cuts = stored(cuts.join(unmarked, ["hi", "lo"], "left_semi").where(F.size("shared") > 0), "page_cuts")
+    cuts = stored(both.select("hi", "lo", shared("path", "frame", "content", "sides").alias("shared"))
+                  .where(F.size("shared") > 0), "page_cuts")
     rows = parsed.select("page", "key.*", "lines").join(cuts, ["hi", "lo"], "left")
     gone = F.transform("shared", lambda i: F.get(F.filter(
         F.transform("lines", lambda x, at: F.when(~x["article"], at)), lambda at: at.isNotNull()), i))

@@ -84,3 +84,15 @@ def test_pages_keep_only_the_article(spark):
     assert texts == {**{i: html.unescape(t) for i, t in plain.items()}, 10: "Title One two three four five",
                      11: "Title One two three four five", 12: "", 13: "", 14: "just text"}
     assert page_text.main_text(pages.where("page_id < 0")).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    frame = "<div>Welcome to us</div><p>{}</p><p>More of {}</p><div>Call us today</div>"
+    urls = {"a": ["a", "a?from=mail", "a?from=feed", "a"], "b": ["b"], "c": ["c", "c?again"]}
+    rows = [(f"{story}{i}", f"http://a.example/{url}", frame.format(story, story))
+            for story, found in urls.items() for i, url in enumerate(found)]
+    rows += [("a-print", "http://a.example/a?print", "<p>a</p><p>More of a</p>"),
+             ("x1", "http://b.example/x", "<p>Alone</p>"), ("x2", "http://b.example/x?2", "<p>Alone</p>")]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert got == {i: "Alone" if i[0] == "x" else f"{i[0]} More of {i[0]}" for i, *_ in rows}
