@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.common import group_ids, stored, words
+from monthwise.llm.common import group_ids, row_key, stored, words
 
 MAX_BITS = 3
 HALF_BITS = 31
@@ -83,6 +83,14 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
             .select("a", "b").distinct())
 
 
+def print_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Rows ``print, component_id``: the smallest ``id`` of all linked ``prints`` (print, id)."""
+    nodes = prints.groupBy(F.col("print").alias("node")).agg(F.min("id").alias("id"))
+    links = close_fingerprints(nodes.withColumnRenamed("node", "print"), max_bits)
+    # Stored, so that a join with it deals both sides anew and can split a print with very many copies.
+    return stored(group_ids(nodes, links).withColumnRenamed("node", "print"), "groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: ``id_col, fingerprint, component_id``.
@@ -95,26 +103,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = stored(docs.select(F.col(id_col).alias("id"),
                                 fingerprints(F.col(text_col), shingle).alias("print")), "prints")
-    nodes = prints.groupBy(F.col("print").alias("node")).agg(F.min("id").alias("id"))
-    links = close_fingerprints(nodes.withColumnRenamed("node", "print"), max_bits)
-    # Stored, so that the join deals both sides anew and can split a print with very many copies.
-    groups = stored(group_ids(nodes, links).withColumnRenamed("node", "print"), "groups")
+    groups = print_groups(prints, max_bits)
     return prints.join(groups, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            **options) -> DataFrame:
-    """``docs`` with one document of each group: that with the group's smallest id.
+                            shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with exactly one row of each group: that with the smallest id.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay, since
-    nothing tells them apart.
+    Rows are told apart by id and text, so different texts may share an id. A
+    row without an id stays only if its group has no id at all.
     """
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    keep = groups.where(F.col(id_col) == F.col("component_id")).select(
-        F.col(id_col).alias("_id")).distinct()
-    rows = docs.select(F.col(id_col).alias("_id"),
-                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    return (rows.join(keep, "_id", "left_semi").dropDuplicates(["_id"]).select("_row.*")
-            .union(docs.where(F.col(id_col).isNull())))
+    key = row_key(F.col(id_col), F.col(text_col))
+    prints = stored(docs.select(
+        F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), key.alias("key")).alias("id"),
+        fingerprints(F.col(text_col), shingle).alias("print")), "prints")
+    keep = print_groups(prints, max_bits).select(F.col("component_id.key").alias("_key")).distinct()
+    rows = docs.select(key.alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return rows.join(keep, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

@@ -75,6 +75,14 @@ def test_near_copies_match_all_pairs(spark):
     assert ids == sorted({i for i in least.values() if i is not None})
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    a, b, c = (sentence(i, 80) for i in (1, 2, 3))
+    rows = [(1, a, "en", "a"), (1, b, "en", "a"), (2, a, "en", "a"), (None, b, "en", "a"), (None, c, "en", "a"),
+            (None, c, "en", "a")]
+    kept = fingerprint_dedup.without_near_duplicates(docs(spark, rows)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted([("1", a), ("1", b), ("None", c)])
+
+
 def test_anchors_meet_every_close_pair(spark):
     pick = random.Random(3)
     pairs = []
