@@ -16,12 +16,16 @@ from monthwise.llm import (
     line_quality,
     packing,
     page_text,
+    sharding,
     source_mix,
     vector_dedup,
 )
 from monthwise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+SHARDS = 40
+# What a document takes in a shard beside its text.
+ROW_BYTES = 16
 
 
 def rank_file() -> str:
@@ -98,3 +102,14 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = bucket("doc_id", 10) == 0
     return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard and place in it, with shards alike in bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.shard_rows(docs, SHARDS, F.col("size"), ["doc_id"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
