@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from monthwise.llm.common import stored
 
@@ -28,10 +31,27 @@ BATCH_TOKENS = 1 << 20
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from the content of a rank file."""
+def encoder(ranks: bytes, tokenizer: bytes) -> Callable[[str], list[int]]:
+    """A byte-level BPE encoder from the contents of a rank file and of its tokenizer file.
+
+    Both give the same ids. The one made from ranks is several times as fast, but
+    gives up on very long blank stretches; texts with these go to the other.
+    """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    special = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special)
+
+    @functools.cache
+    def full() -> Tokenizer:
+        return Tokenizer.from_buffer(tokenizer)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return full().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, id_col: str = "doc_id",
@@ -39,17 +59,24 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, id_col: st
     """Token ids of whole texts, cut into pieces of at most ``length``.
 
     Rows ``doc_id, start, length, doc_tokens, ids_crc32`` and, if wanted,
-    ``ids``. Every text ends with id 1; a null text is empty. Strings that look
-    like special tokens are ordinary text. ``rank_file`` is read once here and
-    sent to the tasks.
+    ``ids``. Every text ends with id 1; null and empty texts consist of it alone.
+    The tokenizer's special strings have their own ids in a text. Repeated rows are texts of
+    their own, rows without an id are cut like any other, no rows give none, and
+    other columns are ignored.
+
+    ``rank_file`` ends in ``.tiktoken``; the full tokenizer lies beside it under the
+    same name with ``.json``. Both are read once here and sent to the tasks.
     """
-    with open(rank_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    contents = []
+    for path in (rank_file, os.path.splitext(rank_file)[0] + ".json"):
+        with open(path, "rb") as file:
+            contents.append(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(contents)
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, doc_tokens long, ids_crc32 long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encode = encoder(*vocabulary.value)
         for batch in batches:
             names, rows, pieces, held = batch.column(0), [], [], 0
             for at, text in enumerate(batch.column(1)):
@@ -100,9 +127,13 @@ def pack_histogram(counts: dict[int, int], length: int) -> list[tuple[int, tuple
             grown = open_packs.setdefault(filled + piece, {})
             grown[(*pattern, piece)] = grown.get((*pattern, piece), 0) + used
             left -= used
-        if left:
-            started = open_packs.setdefault(piece, {})
-            started[(piece,)] = started.get((piece,), 0) + left
+        # New packs take as many pieces as they hold, and the last one what is left.
+        held = length // piece
+        for number, pieces in ((left // held, held), (int(left % held > 0), left % held)):
+            if number:
+                started = open_packs.setdefault(pieces * piece, {})
+                pattern = (piece,) * pieces
+                started[pattern] = started.get(pattern, 0) + number
     return [(n, pattern) for filled in sorted(open_packs, reverse=True)
             for pattern, n in open_packs[filled].items()]
 
@@ -110,7 +141,8 @@ def pack_histogram(counts: dict[int, int], length: int) -> list[tuple[int, tuple
 def place_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (which have a ``length``).
 
-    ``pieces`` are made once and stored. Only the histogram, at most ``length``
+    Pieces of equal length go by ``doc_id``, nulls first, and ``start``; pieces
+    equal there too take each other's places. ``pieces`` are made once and stored. Only the histogram, at most ``length``
     rows, and the patterns made from it reach the driver and the broadcast.
     """
     # Ranks within a length are counted per slice of the table, so the many

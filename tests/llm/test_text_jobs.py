@@ -163,8 +163,8 @@ def test_packing_loses_no_token(spark):
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = [(i, sentence(i, 3 + i * 7), "en", "a") for i in range(80)] + [r for r in ODD if r[0] not in (None, 7004)]
+    rows += [(8000, "a" + " " * 1_000_000 + "b", "en", "a"), (8001, "a <|endoftext|> b<|endoftext|>", "en", "a")]
     got = packing.place_pieces(packing.token_pieces(docs(spark, rows), rank_file, 256), 256).collect()
     texts, packs = {}, {}
     for r in sorted(got, key=lambda r: (r["doc_id"], r["start"])):
@@ -182,15 +182,30 @@ def test_packing_loses_no_token(spark):
     assert sum(map(len, texts.values())) > 0.9 * 256 * len(packs)
 
 
+def test_packing_of_no_and_repeated_rows(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.place_pieces(packing.token_pieces(docs(spark, []), rank_file)).count() == 0
+    rows = [(None, None, "en", "a"), (None, "", "en", "a"), (4, "one two", "en", "a"), (4, "one two", "en", "a")]
+    got = packing.place_pieces(packing.token_pieces(docs(spark, rows), rank_file)).collect()
+    assert sorted((str(r["doc_id"]), r["length"], r["offset"]) for r in got) == [
+        ("4", 3, 0), ("4", 3, 3), ("None", 1, 6), ("None", 1, 7)]
+
+
+def test_short_pieces_fill_their_packs():
+    patterns = packing.pack_histogram({100: 1001, 3: 50}, 2048)
+    assert sum(n for n, _ in patterns) == 51
+
+
 def test_packed_sequences_hold_their_tokens(spark, small_dir):
     texts = {r["doc_id"]: r["text"] or "" for r in read_table(spark, small_dir, "documents").collect()}
-    encode = packing.encoder(open(queries.rank_file(), "rb").read()).encode_ordinary
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for packed in (queries.packed_sequences(spark, small_dir),
                    corpus_pipeline.packed_sequences(spark, read_table(spark, small_dir, "documents"), small_dir)):
         found = {}
         for r in packed.orderBy("doc_id", "start").collect():
             found.setdefault(r["doc_id"], []).extend(r["ids"])
-        assert found == {i: [*encode(text), packing.END_ID] for i, text in texts.items()}
+        assert found == {i: [*plain.encode(text, add_special_tokens=False).ids, packing.END_ID] for i, text in texts.items()}
 
 
 def test_patterns_use_up_the_histogram():
