@@ -41,10 +41,13 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    role = F.transform("turns", lambda t: t["role"])
+
+    def role(i: Column) -> Column:
+        return F.get("turns", i)["role"]
+
     rows = rows.withColumn("starts", F.filter(
         F.sequence(F.lit(0), F.size("turns") - 1),
-        lambda i: (i == 0) | (F.get(role, i) != F.get(role, i - 1))))
+        lambda i: (i == 0) | (role(i) != role(i - 1))))
     ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array(F.size("turns")))
     blocks = F.zip_with("starts", ends, lambda a, b: F.slice("turns", a + 1, b - a))
     rows = rows.select("conv_id", blocks.alias("blocks"))

@@ -1,5 +1,6 @@
 """Operators on vectors, chats and pages. All rows are made up."""
 
+import hashlib
 import html
 import random
 
@@ -67,6 +68,24 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert all(a[i] in rest for i in found) and len(found) == longest(a, b)
 
 
+def test_chat_digests(spark):
+    pick, roles = random.Random(8), ["user", "assistant"]
+    chats = {c: [(pick.choice(roles), pick.choice(["hi", "", "a<|b", "<\\\\|end|>é", "x\ny"]))
+                 for _ in range(pick.randrange(1, 9))] for c in range(50)}
+    rows = [(c, t, *turn) for c, turns in chats.items() for t, turn in enumerate(turns)]
+    pick.shuffle(rows)
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r["conv_id"]: r for r in chat_format.conversation_digests(frame).collect()}
+    assert set(got) == set(chats)
+    for c, turns in chats.items():
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert got[c]["n_turns"] == len(turns) and got[c]["loss_chars"] == len(learned)
+        assert got[c]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+        assert got[c]["turns_sha256"] == hashlib.sha256(
+            "".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    assert chat_format.conversation_digests(frame.limit(0)).count() == 0
+
+
 def test_pages_keep_only_the_article(spark):
     frame = "<div>Welcome to us</div>{}<div>Call us today</div>"
     plain = {i: f"Story {i} of the day &amp; more" for i in range(6)}
