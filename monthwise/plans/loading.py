@@ -253,11 +253,11 @@ y AS (SELECT x.*, v.id AS vid,
              CASE WHEN pid IS NOT NULL THEN COUNT(*) OVER (PARTITION BY pid) END AS c
       FROM x LEFT JOIN universities v ON v.id = x.puni),
 z AS (SELECT id, name, program_year, university_id, created_at, created_at_2, updated_at,
-  CASE WHEN pid IS NULL OR (university_id IS NOT NULL AND trim(university_id) <> '' AND puni IS NULL)
+  CASE WHEN pid IS NULL OR (university_id IS NOT NULL AND university_id <> '' AND puni IS NULL)
          OR try_strptime(created_at, {_FMT}) IS NULL OR try_strptime(created_at_2, {_FMT}) IS NULL
          OR try_strptime(updated_at, {_FMT}) IS NULL THEN 'bad_value'
        WHEN length(rtrim(name, ' ')) > 255 OR length(rtrim(program_year, ' ')) > 255 THEN 'too_long'
-       WHEN university_id IS NOT NULL AND trim(university_id) <> '' AND vid IS NULL
+       WHEN university_id IS NOT NULL AND university_id <> '' AND vid IS NULL
          THEN 'unknown_university'
        WHEN c > 1 THEN 'duplicate_id' END AS reason FROM y)
 SELECT * FROM z WHERE reason IS NOT NULL"""

@@ -13,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -31,17 +33,15 @@ def input_state(spark: SparkSession, *paths: str) -> str:
     """A digest of the files below ``paths``: their names, sizes and times.
 
     A table stored with the state of its inputs is current for as long as the
-    inputs still have that state.
+    inputs still have that state. Spark lists the files, in parallel where there
+    are many, and tasks digest them; no content is read.
     """
-    found = []
-    for path in paths:
-        fs, jpath = filesystem(spark, path)
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            status = files.next()
-            found.append((status.getPath().toUri().getPath(), status.getLen(),
-                          status.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+             .select("path", "length", "modificationTime"))
+    # Sums do not depend on the order of the files.
+    sums = [F.sum(F.xxhash64(F.lit(seed), *files.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    state = files.coalesce(spark.sparkContext.defaultParallelism).agg(F.count("*"), *sums).first()
+    return hashlib.sha1(repr(tuple(map(str, state))).encode()).hexdigest()[:16]
 
 
 def new_version_name(inputs: str = "") -> str:
@@ -50,27 +50,18 @@ def new_version_name(inputs: str = "") -> str:
     return f"v{stamp}-{uuid.uuid4().hex[:8]}" + (f"-{inputs}" if inputs else "")
 
 
-def list_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed versions of a table, oldest first."""
-    fs, jpath = filesystem(spark, table)
-    if not fs.exists(jpath):
-        return []
-    names = []
-    for status in fs.listStatus(jpath):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(
-                status.getPath().suffix("/" + SUCCESS_MARKER)):
-            names.append(name)
-    return sorted(names)
-
-
 def current_version(spark: SparkSession, table: str, inputs: str = "") -> str | None:
     """Path of the newest committed version, or None; with ``inputs``, of the
     newest one made from inputs in that state."""
-    versions = [v for v in list_versions(spark, table) if v.endswith(f"-{inputs}" if inputs else "")]
-    return posixpath.join(table, versions[-1]) if versions else None
+    fs, _ = filesystem(spark, table)
+    literal = re.sub(r"([\\{}\[\]*?^])", r"\\\1", table)
+    ending = f"-{inputs}" if inputs else ""
+    # Found in one call and sorted by name, however many versions there are.
+    markers = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        posixpath.join(literal, f"v*{ending}", SUCCESS_MARKER)))
+    if not markers:
+        return None
+    return posixpath.join(table, markers[len(markers) - 1].getPath().getParent().getName())
 
 
 def publish(df: DataFrame, table: str, *, range_by=(), sort_by=(),

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from monthwise.functions.calendar import day_of, event_time, wall_clock
 from monthwise.operators.cleaning import SUBSCRIPTION_COLUMNS, clean_subscriptions
 from monthwise.operators.intervals import combine_deltas, expand_deltas, monthly_deltas
-from monthwise.operators.merge import UPSERT, latest_changes
+from monthwise.operators.merge import UPSERT, apply_changes, latest_changes
 from monthwise.sources import snapshot
+from monthwise.streaming.change_log import ChangeLog
 
 ROLLUP_DIMS = ("university_id", "program_year", "transaction_type")
 
@@ -38,21 +39,24 @@ def ingest_subscriptions(raw_stream: DataFrame, table: str, checkpoint: str,
     return _start(writer, trigger)
 
 
+def _rollup_changes(changes: DataFrame) -> DataFrame:
+    return combine_deltas(ROLLUP_DIMS, changes)
+
+
 def keep_rollup_current(subs_stream: DataFrame, users: DataFrame, snapshot_table: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the stored rollup current as subscriptions arrive.
 
     Each batch is reduced to its net monthly changes, as in the batch job, and
-    these are written under the batch's number; all batches' changes together
-    give the rollup, published as a new version. A replayed batch replaces its
-    own changes, so no row counts twice, and a late one is never dropped.
+    added to a log (:class:`ChangeLog`); the log's few parts together give the
+    rollup, published as a new version. A replayed batch is in the log already,
+    so no row counts twice, and a late one is never dropped.
     """
+    log = ChangeLog(posixpath.join(snapshot_table, "changes"), _rollup_changes)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = posixpath.join(snapshot_table, "changes")
-        (monthly_deltas(batch, users, ROLLUP_DIMS).coalesce(1).write.mode("overwrite")
-         .parquet(posixpath.join(folder, f"batch={batch_id}")))
-        deltas = combine_deltas(ROLLUP_DIMS, batch.sparkSession.read.parquet(folder).drop("batch"))
-        snapshot.publish(expand_deltas(deltas, ROLLUP_DIMS), snapshot_table,
+        log.append(monthly_deltas(batch, users, ROLLUP_DIMS), batch_id)
+        snapshot.publish(expand_deltas(log.read(batch.sparkSession), ROLLUP_DIMS), snapshot_table,
                          range_by=("month",), sort_by=("month", "university_id"))
 
     writer = (subs_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -63,25 +67,26 @@ def keep_rollup_current(subs_stream: DataFrame, users: DataFrame, snapshot_table
 CHANGE_COLUMNS = ("feed_seq", "op", *SUBSCRIPTION_COLUMNS)
 
 
+def _merge_log(table: str) -> ChangeLog:
+    return ChangeLog(posixpath.join(table, "changes"), latest_changes)
+
+
 def merge_changes(feed_stream: DataFrame, initial: DataFrame, table: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Merge each batch of the change feed into ``table`` as it arrives.
 
-    The stored table keeps each id's deciding change, deletes included, with its
-    ``feed_seq``, so an older change that comes later changes nothing, and
-    neither does a repeated delivery or a replayed batch. The first batch starts
-    from ``initial``. Every batch publishes a whole new version; a longer
-    trigger interval means fewer of them. Read it with :func:`merged_table`.
+    The first batch stores ``initial``. Every batch then adds only its own changes
+    to a log (:class:`ChangeLog`), which keeps each id's deciding change with its
+    ``feed_seq``, deletes included. So an older change that comes later changes
+    nothing, and neither does a repeated delivery or a replayed batch. The cost of a
+    batch follows its size, not that of the table. :func:`merged_table` puts both together.
     """
+    base, log = posixpath.join(table, "base"), _merge_log(table)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = snapshot.current_version(spark, table)
-        state = spark.read.parquet(path) if path else initial.select(
-            F.lit(None).cast("bigint").alias("feed_seq"), F.lit(UPSERT).alias("op"), *SUBSCRIPTION_COLUMNS)
-        new = latest_changes(batch.select(*CHANGE_COLUMNS))
-        touched = state.join(new.select("id"), "id", "left_semi").select(*CHANGE_COLUMNS)
-        rest = state.join(new.select("id"), "id", "left_anti").select(*CHANGE_COLUMNS)
-        snapshot.publish(rest.unionByName(latest_changes(touched.unionByName(new))), table)
+        if batch_id == 0 and not snapshot.current_version(batch.sparkSession, base):
+            snapshot.publish(initial.select(*SUBSCRIPTION_COLUMNS), base)
+        log.append(batch.select(*CHANGE_COLUMNS), batch_id)
 
     writer = (feed_stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -89,8 +94,9 @@ def merge_changes(feed_stream: DataFrame, initial: DataFrame, table: str, checkp
 
 
 def merged_table(spark, table: str) -> DataFrame:
-    """The subscriptions in the newest version of a table kept by :func:`merge_changes`."""
-    return snapshot.read_current(spark, table).where(F.col("op") == UPSERT).select(*SUBSCRIPTION_COLUMNS)
+    """The subscriptions of a table kept by :func:`merge_changes`, as of its last whole batch."""
+    return apply_changes(snapshot.read_current(spark, posixpath.join(table, "base")),
+                         _merge_log(table).read(spark))
 
 
 def feed_counts_by_day(feed_stream: DataFrame) -> DataFrame:

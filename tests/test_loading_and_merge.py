@@ -6,6 +6,7 @@ import os
 import pytest
 
 from monthwise.operators import merge
+from monthwise.operators.cleaning import clean_users
 from monthwise.operators.loading import (LoadRejected, quarantine_subscriptions,
                                          quarantine_users, strict_load)
 from monthwise.plans.loading import subscription_rules, university_rules
@@ -73,11 +74,16 @@ def test_quarantine_users(spark):
         ("3.0", "n" * 256, None, None, c, c, c), ("4.0", "D", None, "99.0", c, c, c),
         ("5.0", "E", None, None, c, c, "bad"), ("x", "F", None, None, c, c, c),
         ("6.0", "G", None, None, c, c, c), ("6", "G2", None, None, c, c, c),
+        ("7.0", "H", None, "  ", c, c, c),
     ], USERS_RAW)
     unis = spark.createDataFrame([(17, "U", None, None, None)], UNIVERSITIES)
-    got = sorted((r.id, r.reason) for r in quarantine_users(raw, unis).collect() if r.reason)
+    triaged = quarantine_users(raw, unis)
+    got = sorted((r.id, r.reason) for r in triaged.collect() if r.reason)
     assert got == [("3.0", "too_long"), ("4.0", "unknown_university"), ("5.0", "bad_value"),
-                   ("6", "duplicate_id"), ("6.0", "duplicate_id"), ("x", "bad_value")]
+                   ("6", "duplicate_id"), ("6.0", "duplicate_id"), ("7.0", "bad_value"), ("x", "bad_value")]
+    # What is left can be cleaned.
+    good = clean_users(triaged.where("reason is null").drop("reason")).collect()
+    assert sorted((r.id, r.university_id) for r in good) == [(1, 17), (2, None)]
 
 
 def feed_rows():
