@@ -1,12 +1,11 @@
 """Per-user sequence analytics without per-user groups.
 
 Questions like "how many of this user's terms start before this instant"
-are prefix counts over a user's timeline. A window over all of one user's
+are running totals over a user's timeline. A window over all of one user's
 rows would put an institutional account with a third of the data into one
-task, so prefix counts are computed in two levels instead: whole months
-first, where a user has at most one row per calendar month, then instants
-inside one month of one user. Equal instants are pre-aggregated before
-either level.
+task, so running totals are taken in two levels: whole days first, whose
+number the calendar bounds, then instants inside one day of one user. Equal
+instants are pre-aggregated before either level.
 """
 
 from __future__ import annotations
@@ -14,13 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import month_index, month_of, months_between_starts
+from monthwise.functions.calendar import day_of, month_of, months_between_starts
 from monthwise.operators.intervals import (coverage_changes, distinct_users_by_month,
                                            expand_deltas)
 from monthwise.schemas import FREE_TRIAL, PAID
 from monthwise.session import cut_lineage
 
 
+def running_totals(rows: DataFrame, totals: dict, order: list[str], key: str = "user_id",
+                   own: bool = True, backwards: bool = False) -> DataFrame:
+    """Add ``so_far_<column>`` to ``rows``: the total of a column over the key's timeline up to the row.
+
+    ``totals`` gives per column how to add it up (``F.sum``, ``F.max``). ``order``
+    sorts the timeline and starts with its instant. With ``own=False`` the row itself
+    does not count. With ``backwards`` totals start at the end of the timeline.
+    Where nothing comes before, the total is NULL.
+
+    What earlier days add up to comes as one more row, first in its day. So a task
+    holds one day of a key at most, or one row for each of its days.
+    """
+    along = F.desc if backwards else F.asc
+    dated = rows.withColumns({"__day": day_of(order[0]), "__carried": F.lit(False)})
+    earlier = Window.partitionBy(key).orderBy(along("__day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(key, "__day").agg(*[add(c).alias(c) for c, add in totals.items()])
+    carried = days.select(key, "__day", F.lit(True).alias("__carried"),
+                          *[add(c).over(earlier).alias(c) for c, add in totals.items()])
+    within = (Window.partitionBy(key, "__day").orderBy(F.desc("__carried"), *map(along, order))
+              .rowsBetween(Window.unboundedPreceding, 0 if own else -1))
+    return (dated.unionByName(carried, allowMissingColumns=True)
+            .select("*", *[add(c).over(within).alias(f"so_far_{c}") for c, add in totals.items()])
+            .where(~F.col("__carried")).drop("__day", "__carried"))
+
+
 def prefix_sums(events: DataFrame, weights, key: str = "user_id") -> DataFrame:
     """Running sums along each key's timeline, read off at probe events.
 
@@ -31,24 +55,9 @@ def prefix_sums(events: DataFrame, weights, key: str = "user_id") -> DataFrame:
     ordered at or before it: ``key, t, r`` and one column per weight.
     """
     weights = list(weights)
-    collapsed = (events.groupBy(key, "t", "r", "probe")
-                 .agg(*[F.sum(w).alias(w) for w in weights])
-                 .withColumn("__month", month_index("t")))
-    # Level 1: weight of every earlier month of the key; at most one row
-    # per key and calendar month.
-    months = collapsed.groupBy(key, "__month").agg(*[F.sum(w).alias(w) for w in weights])
-    earlier = Window.partitionBy(key).orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.select(key, "__month", *[F.coalesce(F.sum(w).over(earlier), F.lit(0))
-                                       .alias(f"__before_{w}") for w in weights])
-    # Level 2: running weight inside one month of one key.
-    running = Window.partitionBy(key, "__month").orderBy("t", "r").rowsBetween(
-        Window.unboundedPreceding, 0)
-    within = (collapsed.select(key, "__month", "t", "r", "probe",
-                               *[F.sum(w).over(running).alias(w) for w in weights])
-              .where(F.col("probe")))
-    return (within.join(months, [key, "__month"])
-            .select(key, "t", "r", *[(F.col(f"__before_{w}") + F.col(w)).alias(w)
-                                     for w in weights]))
+    collapsed = events.groupBy(key, "t", "r", "probe").agg(*[F.sum(w).alias(w) for w in weights])
+    return (running_totals(collapsed, dict.fromkeys(weights, F.sum), ["t", "r"], key)
+            .where("probe").select(key, "t", "r", *[F.col(f"so_far_{w}").alias(w) for w in weights]))
 
 
 def _events(df: DataFrame, specs, weights, key: str = "user_id") -> DataFrame:
@@ -93,44 +102,36 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
     return terms.join(per_span, spans).select("id", "user_id", "overlaps")
 
 
-def _chain_numbers(by_start: DataFrame, terms: DataFrame, gap) -> DataFrame:
-    """Chain number of each distinct start, by two-level prefix sums."""
-    t = F.col("t")
-    # Probes come first at an instant, so both counts are strictly earlier.
-    events = (_events(by_start, [(t, 0, True, {}), (t, 1, False, {"s": F.col("terms")})],
-                      ["s", "e"])
-              .unionByName(_events(terms, [(F.col("term_end") + gap, 1, False, {"e": F.lit(1)})],
-                                   ["s", "e"])))
-    opens = cut_lineage(prefix_sums(events, ["s", "e"]).where(F.col("s") == F.col("e"))
-                        .select("user_id", "t"))
-    numbering = (_events(opens, [(t, 0, False, {"opens": F.lit(1)})], ["opens"])
-                 .unionByName(_events(by_start, [(t, 1, True, {})], ["opens"])))
-    chain_no = prefix_sums(numbering, ["opens"]).select("user_id", "t",
-                                                        F.col("opens").alias("chain"))
-    return by_start.join(chain_no, ["user_id", "t"])
-
-
 def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:
     """Merge each user's terms into continuous spells.
 
     Two terms link when each starts no later than ``max_gap`` after the
     other ends, so touching, overlapping and short gaps all link; a chain
-    is a connected set of links. Equal starts are added up first. A distinct
-    start opens a chain exactly when every term starting before it ended more
-    than ``max_gap`` before it, that is when the counts of earlier starts and of
-    earlier gap-extended ends agree; chains are numbered by counting openings.
+    is a connected set of links. A start opens a chain exactly when all terms
+    starting before it ended more than ``max_gap`` earlier. What a chain holds is
+    the difference between the running totals at its opening and at the next one.
+    A user's openings lie at least ``max_gap`` apart, which bounds their number.
     """
-    gap = F.expr(f"INTERVAL {max_gap}")
-    terms = _valid_terms(subs)
-    by_start = (terms.groupBy("user_id", F.col("term_start").alias("t"))
-                .agg(F.max("term_end").alias("last_end"),
-                     F.count(F.lit(1)).alias("terms"),
-                     F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
-    numbered = _chain_numbers(by_start, terms, gap)
-    return (numbered.groupBy("user_id", "chain")
-            .agg(F.min("t").alias("chain_start"), F.max("last_end").alias("chain_end"),
-                 F.sum("terms").alias("terms"), F.sum("paid_terms").alias("paid_terms"))
-            .drop("chain"))
+    parts = {"chain_end": F.max, "terms": F.sum, "paid_terms": F.sum}
+    starts = (_valid_terms(subs).groupBy("user_id", F.col("term_start").alias("t"))
+              .agg(F.max("term_end").alias("chain_end"), F.count(F.lit(1)).alias("terms"),
+                   F.count_if(F.col("transaction_type") == PAID).alias("paid_terms")))
+    before = running_totals(starts, parts, ["t"], own=False)
+    last = F.col("so_far_chain_end")
+    openings = (before.where(last.isNull() | (F.col("t") > last + F.expr(f"INTERVAL {max_gap}")))
+                .select("user_id", "t", *[F.col(f"so_far_{c}").alias(c) for c in parts]))
+    # The end of the timeline closes the last chain.
+    close = starts.groupBy("user_id").agg(*[add(c).alias(c) for c, add in parts.items()]).withColumn(
+        "t", F.lit(None).cast("timestamp_ntz"))
+    order = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("t"))
+
+    def held(count: str):
+        return F.lead(count).over(order) - F.coalesce(count, F.lit(0))
+
+    return (openings.unionByName(close)
+            .select("user_id", F.col("t").alias("chain_start"), F.lead("chain_end").over(order).alias("chain_end"),
+                    held("terms").alias("terms"), held("paid_terms").alias("paid_terms"))
+            .where("chain_start is not null"))
 
 
 def lapsed_users(subs: DataFrame) -> DataFrame:
@@ -225,3 +226,27 @@ def churn_rate(subs: DataFrame) -> DataFrame:
                       F.col("subscribers").alias("active_before")))
     return (lapsed_users(subs).join(before, "month")
             .withColumn("churn_rate", F.col("lapsed") / F.col("active_before")))
+
+
+def attribute_history(start: DataFrame, changes: DataFrame, key: str, at: str, seq: str,
+                      attributes: list[str]) -> DataFrame:
+    """The periods in which each key's attributes held: ``key, *attributes, valid_from, valid_to``.
+
+    ``start`` has one row per key with its first attributes; each row of ``changes`` sets
+    them all anew at ``at``. Of changes at one instant the greatest ``seq`` counts, changes
+    of unknown keys and those that leave everything as it was do not. The first
+    period starts at NULL and the last ends there.
+    """
+    now = F.struct(*attributes)
+    turns = (changes.groupBy(key, at).agg(F.max_by(now, seq).alias("now"))
+             .join(start.select(key), key, "left_semi"))
+    # The latest of the rows before is the greatest that starts with its instant.
+    first = start.select(key, F.lit(None).cast(changes.schema[at].dataType).alias(at), now.alias("now"))
+    turns = running_totals(turns.withColumn("last", F.struct(at, "now")), {"last": F.max}, [at], key, own=False)
+    before = F.coalesce("so_far_last.now", "first")
+    turns = (turns.join(start.select(key, now.alias("first")), key).where(~F.col("now").eqNullSafe(before))
+             .select(key, at, "now", F.col(at).alias("next")))
+    ended = running_totals(turns, {"next": F.min}, [at], key, own=False, backwards=True)
+    opened = turns.groupBy(key).agg(F.min(at).alias("so_far_next"))
+    return (first.join(opened, key, "left").unionByName(ended.select(key, at, "now", "so_far_next"))
+            .select(key, "now.*", F.col(at).alias("valid_from"), F.col("so_far_next").alias("valid_to")))

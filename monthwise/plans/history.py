@@ -10,7 +10,7 @@ from monthwise.operators import cleaning, intervals
 from monthwise.operators.joins import user_attributes
 from monthwise.operators.loading import quarantine_subscriptions, quarantine_users
 from monthwise.operators.merge import UPSERT, apply_changes, upsert_latest
-from monthwise.operators.sequences import prefix_sums
+from monthwise.operators.sequences import attribute_history, prefix_sums
 from monthwise.plans.changes import MERGED_SUBSCRIPTIONS_CTE
 from monthwise.plans.loading import known_user_ids
 from monthwise.plans.monthly import store_rollup
@@ -150,6 +150,34 @@ def rollup_with_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_rollup(spark, rollup, "monthly_rollup_with_user_history", data_dir)
 
 
+BUILD_USER_HISTORY_SQL = """
+WITH c AS (SELECT id, changed_at, program_year, university_id FROM user_feed
+           WHERE id IN (SELECT id FROM users)
+           QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY feed_seq DESC) = 1),
+a AS (SELECT id, CAST(NULL AS TIMESTAMP) AS valid_from, program_year, university_id FROM users
+      UNION ALL SELECT id, changed_at, program_year, university_id FROM c),
+k AS (SELECT * FROM a WINDOW w AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+      QUALIFY valid_from IS NULL OR program_year IS DISTINCT FROM lag(program_year) OVER w
+        OR university_id IS DISTINCT FROM lag(university_id) OVER w)
+SELECT id AS user_id, program_year, university_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM k"""
+
+
+def build_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store in which period each user had which program year and university.
+
+    Every run starts from the users and their whole change feed, so a rerun writes
+    the same table.
+    """
+    attributes = ["program_year", "university_id"]
+    start = read_table(spark, data_dir, "users").select(F.col("id").alias("user_id"), *attributes)
+    changes = read_table(spark, data_dir, "user_feed").withColumnRenamed("id", "user_id")
+    history = attribute_history(start, changes, "user_id", "changed_at", "feed_seq", attributes)
+    return spark.read.parquet(snapshot.publish(
+        history, table_location(spark, "tables", "user_history", data_dir),
+        range_by=("user_id", "valid_from"), sort_by=("user_id", "valid_from")))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring users and subscriptions up to date from both exports and the change
     feed, store them and the rejected export rows, and rebuild the rollup.

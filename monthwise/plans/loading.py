@@ -60,7 +60,7 @@ def _write_cleaned(spark, df, name) -> int:
     observed, obs = cleaning.count_rows(df, name)
     csv_io.write_csv(observed, fresh_output_path(spark, "cleaned", name))
     rows = obs.get["rows"]
-    log.info("%d total rows cleaned (%s)", rows, name)
+    log.info("cleaned %s: %d rows", name, rows)
     return rows
 
 
@@ -106,9 +106,7 @@ def _strict(spark, typed, rules, table, data_dir) -> DataFrame:
 
 def university_rules(universities: DataFrame) -> DataFrame:
     """Key and length rules of the university table."""
-    return V.combine(V.not_null_violations(universities, ["id"])
-                     + V.unique_violations(universities)
-                     + V.length_violations(universities, TEXT_COLUMNS["universities"]))
+    return V.violations(universities, ["id"], TEXT_COLUMNS["universities"])
 
 
 LOAD_UNIVERSITIES_SQL = """
@@ -130,12 +128,8 @@ def load_universities(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_rules(university_ids: DataFrame):
     """Rules of the user table, given the known university ids."""
     def rules(users: DataFrame) -> DataFrame:
-        return V.combine(
-            V.not_null_violations(users, ["id", "created_at", "updated_at"])
-            + V.unique_violations(users)
-            + V.foreign_key_violations(users, "university_id",
-                                       university_ids.select(F.col("id").alias("key")))
-            + V.length_violations(users, TEXT_COLUMNS["users"]))
+        return V.violations(users, ["id", "created_at", "updated_at"], TEXT_COLUMNS["users"],
+                            {"university_id": university_ids.select(F.col("id").alias("key"))})
     return rules
 
 
@@ -170,12 +164,8 @@ def known_user_ids(users: DataFrame, users_raw: DataFrame) -> DataFrame:
 def subscription_rules(known_users: DataFrame):
     """Rules of the subscription table, given the known user ids."""
     def rules(subs: DataFrame) -> DataFrame:
-        return V.combine(
-            V.not_null_violations(subs, ["id", "term_start", "term_end"])
-            + V.unique_violations(subs)
-            + V.foreign_key_violations(subs, "user_id",
-                                       known_users.select(F.col("user_id").alias("key")))
-            + V.length_violations(subs, TEXT_COLUMNS["subscriptions"]))
+        return V.violations(subs, ["id", "term_start", "term_end"], TEXT_COLUMNS["subscriptions"],
+                            {"user_id": known_users.select(F.col("user_id").alias("key"))})
     return rules
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from monthwise.operators import intervals, rollup as R
 from monthwise.operators.joins import university_names
+from monthwise.plans.layouts import subscriptions_for_intervals
 from monthwise.plans.sql import DIRECT_TOUCHES_CTE, ROLLUP_CTE, TOUCHES_CTE
 from monthwise.session import fresh_output_path, table_location
 from monthwise.sources import csv as csv_io
@@ -236,7 +237,7 @@ WHERE DATE '2023-03-01' BETWEEN date_trunc('month', term_start) AND date_trunc('
 
 def active_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions active in March 2023, straight from the table."""
-    return intervals.active_count(read_table(spark, data_dir, "subscriptions"), CHECK_MONTH)
+    return intervals.active_count(subscriptions_for_intervals(spark, data_dir), CHECK_MONTH)
 
 
 RECONCILE_SQL = "WITH" + ROLLUP_CTE + "," + DIRECT_TOUCHES_CTE + """,
