@@ -4,7 +4,7 @@ Pages of a host that lie next to each other by URL path share their frame:
 menus, headers, notices, footers. The lines around the article are aligned
 with those of the nearest page of other content by longest common
 subsequence, and shared lines go. What differs from page to page and still is no article, such as
-adverts or comments, is told by its element's name or class.
+adverts or comments, is then told by its element's name or class.
 """
 
 from __future__ import annotations
@@ -20,21 +20,49 @@ from monthwise.llm.common import numbered, row_key, stored
 
 # Elements that never hold text to read.
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea"}
-# Elements, and words in classes, ids and roles, of what surrounds an article.
-FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-FRAME_WORDS = {"nav", "navigation", "menu", "header", "footer", "sidebar", "aside", "complementary",
-               "notice", "cookie", "cookies", "consent", "banner", "ad", "ads", "advert", "adverts",
-               "advertisement", "promo", "sponsored", "form", "search", "share", "social", "comment",
-               "comments", "breadcrumb", "breadcrumbs", "related", "newsletter", "subscribe", "popup"}
+# Elements of what surrounds an article.
+FRAME = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select"}
+# Names of such parts in classes, ids and roles, and words that may stand beside them there. Names
+# with any other word, such as the id "related-work" of a heading, say nothing.
+FRAME_WORDS = {"nav", "navbar", "navigation", "menu", "header", "footer", "sidebar", "aside", "complementary",
+               "notice", "notices", "cookie", "cookies", "consent", "banner", "ad", "ads", "advert", "adverts",
+               "advertisement", "advertisements", "promo", "sponsored", "form", "search", "share", "social",
+               "comment", "comments", "breadcrumb", "breadcrumbs", "related", "newsletter", "subscribe", "popup"}
+BESIDE_WORDS = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container",
+                "content", "global", "icons", "inner", "item", "items", "left", "links", "list", "main", "mobile",
+                "page", "panel", "post", "posts", "primary", "reader", "readers", "right", "secondary", "section",
+                "site", "slot", "sticky", "text", "thread", "top", "unit", "user", "users", "widget", "wrapper"}
 ARTICLE = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
 # How many pages to either side may serve for comparison.
 REACH = 3
+# Elements that end an open one without an end tag: those ended, and those that shield them.
+PARAGRAPH_ENDS = {"address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset",
+                  "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
+                  "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDS = {**dict.fromkeys(PARAGRAPH_ENDS, ({"p"}, {"button", "caption", "object", "table", "td", "th"})),
+        "li": ({"li"}, {"menu", "ol", "ul"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+        "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
+        "option": ({"option"}, {"select"})}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def names_frame(attrs: list[tuple[str, str | None]], article: bool) -> bool:
+    """Whether a class, id or role says that an element surrounds the article."""
+    for name, value in attrs:
+        if name in ("class", "id", "role"):
+            for given in (value or "").lower().split():
+                words = set(given.replace("_", "-").split("-"))
+                # An article's own header holds its title.
+                if article:
+                    words.discard("header")
+                if words & FRAME_WORDS and words <= FRAME_WORDS | BESIDE_WORDS:
+                    return True
+    return False
+
+
 class Lines(HTMLParser):
     """Splits a page into its blocks of text.
 
@@ -45,36 +73,44 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # element, silent, in article, frame
+        # Element, silent, in article, in frame, in a form only.
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []
         self.held: list[str] = []
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False, False)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
-            _, article, frame = self.state()
-            self.found.append((text, article and not frame, frame))
+            _, article, frame, form = self.state()
+            self.found.append((text, article and not frame and not form, frame or form))
         self.held.clear()
 
+    def end_implied(self, tag: str) -> None:
+        """Close what an element ends by starting, as paragraphs and list items may lack an end tag."""
+        ended, shields = ENDS.get(tag, ((), ()))
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in ended:
+                del self.open[at:]
+                return
+            if self.open[at][0] in shields:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.end_implied(tag)
         if tag in VOID:
             return
-        silent, article, frame = self.state()
-        words = {w for name, value in attrs if name in ("class", "id", "role")
-                 for w in (value or "").lower().replace("-", " ").replace("_", " ").split()}
-        # An article's own header holds its title.
-        if article:
-            words.discard("header")
+        silent, article, frame, form = self.state()
         named = tag in FRAME and not (tag == "header" and article)
-        marked = tag not in ("html", "body", *ARTICLE) and not words.isdisjoint(FRAME_WORDS)
+        marked = tag not in ("html", "body", *ARTICLE) and names_frame(attrs, article)
         if (named or marked) and not frame:
             self.end_block()
-        self.open.append((tag, silent or tag in SILENT, article or tag in ARTICLE,
-                          frame or named or marked))
+        # Some pages are one large form; an article in it is none.
+        form = tag == "form" or form and tag not in ARTICLE
+        self.open.append((tag, silent or tag in SILENT, article or tag in ARTICLE, frame or named or marked, form))
 
     def handle_endtag(self, tag: str) -> None:
         places = [at for at, (name, *_) in enumerate(self.open) if name == tag]
@@ -151,7 +187,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     ``article`` or ``main`` element stay even if the neighbour has them too, as
     when an article is published twice. A null or empty page has an empty text; a
     null URL is a host of its own. Rows alike in all three columns share one
-    result each.
+    result each. A page is compared with the best of the three pages to either side
+    by path; pages of equal content count as one there. No pages give no rows.
     """
     line = "array<struct<text:string,article:boolean,frame:boolean>>"
     kind = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("frame", pa.bool_())]))
@@ -170,39 +207,40 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         return F.transform(F.filter("lines", keep), lambda x: F.xxhash64(x["text"]))
 
     url = F.coalesce("page.url", F.lit(""))
-    # Only lines that no element marks as frame wait for the comparison.
     frames = parsed.select(
         "key.*", F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:(?:[a-zA-Z]+:)?//[^/?#]*)?([^#]*)", 1).alias("path"),
         hashes(lambda x: ~x["article"]).alias("frame"),
+        F.filter(F.transform("lines", lambda x, at: F.when(~x["article"], at)), lambda at: at.isNotNull())
+        .alias("places"),
         F.array_sort(F.array_distinct(hashes(lambda x: ~x["frame"]))).alias("content"),
-        F.exists("lines", lambda x: ~x["article"] & ~x["frame"]).alias("waits")).withColumn(
-            "copy", F.xxhash64("content"))
+    ).withColumn("copy", F.xxhash64("content"))
     # Copies share one place, so the pages next to it have other content.
     groups = frames.groupBy("host", "copy").agg(
-        F.min(F.struct("path", "hi", "lo", "frame", "content")).alias("first"),
-        F.max("waits").alias("waits")).select("host", "copy", "waits", "first.*")
+        F.min(F.struct("path", "hi", "lo", "frame", "content")).alias("first")).select("host", "copy", "first.*")
     placed = stored(numbered(groups, ["host", "path", "hi", "lo"], "place"), "page_frames")
     near = placed.select("host", "place", F.struct("path", "frame", "content").alias("near"))
     around = F.array(*(F.col("place") + step for step in range(-REACH, REACH + 1) if step))
-    sides = (placed.where("waits").select("host", "copy", F.explode(around).alias("place"))
+    sides = (placed.select("host", "copy", F.explode(around).alias("place"))
              .join(near, ["host", "place"]).groupBy("host", "copy").agg(F.collect_list("near").alias("sides")))
-    both = frames.where("waits").dropDuplicates(["hi", "lo"]).join(sides, ["host", "copy"])
+    both = frames.where(F.size("places") > 0).dropDuplicates(["hi", "lo"]).join(sides, ["host", "copy"])
 
     @F.arrow_udf("array<int>")
-    def shared(path: pa.Array, frame: pa.Array, content: pa.Array, sides: pa.Array) -> pa.Array:
+    def shared(path: pa.Array, frame: pa.Array, places: pa.Array, content: pa.Array, sides: pa.Array) -> pa.Array:
         found = []
-        for own, lines, text, others in zip(*(x.to_pylist() for x in (path, frame, content, sides)), strict=True):
+        for own, lines, at, text, others in zip(
+                *(x.to_pylist() for x in (path, frame, places, content, sides)), strict=True):
             near = pattern(own, lines, set(text), others)
-            found.append(shared_lines(lines, near["frame"]) if near else [])
+            found.append([at[i] for i in shared_lines(lines, near["frame"])] if near else [])
         return pa.array(found, type=pa.list_(pa.int32()))
 
-    cuts = stored(both.select("hi", "lo", shared("path", "frame", "content", "sides").alias("shared"))
+    cuts = stored(both.select("hi", "lo", shared("path", "frame", "places", "content", "sides").alias("shared"))
                   .where(F.size("shared") > 0), "page_cuts")
     rows = parsed.select("page", "key.*", "lines").join(cuts, ["hi", "lo"], "left")
-    gone = F.transform("shared", lambda i: F.get(F.filter(
-        F.transform("lines", lambda x, at: F.when(~x["article"], at)), lambda at: at.isNotNull()), i))
-    kept = F.filter(F.when(F.col("shared").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x, at: ~F.array_contains(gone, at))), lambda x: ~x["frame"])
+    # Shared lines go first, then those that their elements mark.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "shared")
+    rows = rows.withColumn("lines", F.when(F.col("shared").isNull(), F.col("lines")).otherwise(
+        F.transform(left, lambda at: F.get("lines", at))))
+    kept = F.filter("lines", lambda x: ~x["frame"])
     return rows.select(F.col("page.id").alias(id_col), F.col("page.url").alias(url_col),
                        F.array_join(F.transform(kept, lambda x: x["text"]), " ").alias("text"))

@@ -3,6 +3,7 @@
 import hashlib
 import html
 import random
+import time
 
 import numpy as np
 
@@ -115,3 +116,37 @@ def test_copies_of_a_page_keep_their_text(spark):
     pages = spark.createDataFrame(rows, "page_id string, url string, html string")
     got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
     assert got == {i: "Alone" if i[0] == "x" else f"{i[0]} More of {i[0]}" for i, *_ in rows}
+
+
+def test_elements_end_and_names_count_as_in_browsers():
+    def text(html_text):
+        return " ".join(line for line, _, frame in page_text.page_lines(html_text) if not frame)
+
+    cases = {
+        '<article><p class="notice">Note<p>Story text<p>More</article>': "Story text More",
+        '<article><h2 id="related-work">Related work</h2><p>One</article>': "Related work One",
+        '<h2 id="search-and-rescue">Search</h2><p>Two': "Search Two",
+        '<div id="banner-history">All about banners</div>': "All about banners",
+        '<div class="site-footer">Us</div><div class="cookie_banner">Yes?</div><div class="big ad-box">Buy</div>x': "x",
+        '<ul><li class="ad">Buy<li>Item<ul><li>Inner</ul><li>Last</ul>': "Item Inner Last",
+        '<form id="all"><nav>Menu</nav><article><p>Story</p><form>Name</form></article>Send</form>': "Story",
+        '<table><tr><td class="menu">Menu<td>Cell<tr><td>Next</table>': "Cell Next",
+        '<div class="comments"><article>Me first</article></div><p>End': "End",
+        '<p>a<b>b<p>c</b>d': "ab cd",
+    }
+    assert {page: text(page) for page in cases} == cases
+
+
+def test_shared_lines_take_linear_time(spark):
+    def pages(lines):
+        shared = "".join(f"<div>Line {i}</div>" for i in range(lines))
+        rows = [(i, f"http://a.example/{i}", f"{shared}<p>Story {i}</p>") for i in range(8)]
+        return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+    times = {}
+    for lines in (10, 500, 4000):
+        start = time.monotonic()
+        got = page_text.main_text(pages(lines)).collect()
+        times[lines] = time.monotonic() - start
+        assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i}" for i in range(8)}
+    assert times[4000] < 8 * times[500]
