@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from monthwise.llm.common import numbered, stored
 
 LETTERS = "a-zÀ-ÿ"
-BATCH_ROWS = 1 << 18
+BATCH_ROWS = 1 << 16
+HELD_WORDS = 1 << 17
 NODE_FACTOR, NODE_MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
@@ -33,14 +34,22 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 5) -
     pattern = re.compile(f"[{LETTERS}]{{{min_letters},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())]
+            found.clear()
+            return pa.RecordBatch.from_arrays(rows, ["word", "n"])
+
         for batch in batches:
-            found = Counter()
             for text in batch.column(0):
                 # ``bytes.lower`` knows A-Z only.
                 lowered = (text.as_py() or "").encode("utf-8", "surrogatepass").lower()
                 found.update(pattern.findall(lowered.decode("utf-8", "surrogatepass")))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                # Spark adds up what comes in parts.
+                if len(found) >= HELD_WORDS:
+                    yield counted()
+        yield counted()
 
     return (docs.select(text_col).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
