@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.common import group_ids, stored
+from monthwise.llm.common import group_ids, row_key, stored
 
 CODEWORDS = 1024
 # A vector passes about 30 filters of a code. Two with cosine 0.93 share none in
@@ -73,8 +73,10 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, id_col: str =
     finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     vector = F.transform(vector_col, lambda x: x.cast("double"))
     usable = F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & finite & (_norm(vector) > 0)
+    # With one dimension, all vectors of one sign point the same way and count as copies.
+    same = F.when(F.size(vector_col) == 1, F.transform(vector, F.signum)).otherwise(vector)
     rows = stored(vectors.select(
-        F.col(id_col).alias("id"), F.when(usable, F.xxhash64(label_col, vector_col)).alias("node"),
+        F.col(id_col).alias("id"), F.when(usable, row_key(F.col(label_col), same)).alias("node"),
         F.struct(F.col(label_col).alias("label"), vector.alias("vector"), _norm(vector).alias("norm"))
         .alias("data")), "vectors")
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
@@ -99,7 +101,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, id_col: str =
                         ["node", "label", "dims", "filter"])
 
     passed = nodes.select("node", "data.label", "data.vector").mapInArrow(
-        pass_filters, f"node long, label {label_type}, dims int, filter long")
+        pass_filters, f"node struct<hi:long,lo:long>, label {label_type}, dims int, filter long")
     keys = ["label", "dims", "filter"]
     pairs = (passed.withColumnRenamed("node", "a").join(passed.withColumnRenamed("node", "b"), keys)
              .where("a < b").select("a", "b").distinct())

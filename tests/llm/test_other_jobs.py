@@ -30,6 +30,14 @@ def test_vector_links_against_brute_force(spark):
     assert (found <= want).all() and found.sum() >= 0.98 * want.sum()
     assert all(got[i]["component_id"] == 0 and not got[i]["kept"] for i in range(9000, 9030))
     assert all(got[i[0]]["n_links"] == 0 and got[i[0]]["kept"] for i in odd)
+    assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_one_component(spark):
+    rows = [(1, [2.0], 0), (2, [0.5], 0), (3, [-1.0], 0), (4, [7.0], 0), (5, [-3.0], 1), (6, [0.0], 0)]
+    got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True),
+                                                 (4, 2, 1, False), (5, 0, 5, True), (6, 0, 6, True)]
 
 
 def test_chats_read_back_as_written(spark):
