@@ -13,7 +13,7 @@ import os
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.common import numbered, row_key, stored
@@ -38,6 +38,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "
           "time", "tt", "u", "var", "wbr"}
 # How many pages to either side may serve for comparison.
 REACH = 3
+# Pages compared in one go.
+BLOCK = 1000
 # Elements that end an open one without an end tag: those ended, and those that shield them.
 PARAGRAPH_ENDS = {"address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset",
                   "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
@@ -188,7 +190,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     when an article is published twice. A null or empty page has an empty text; a
     null URL is a host of its own. Rows alike in all three columns share one
     result each. A page is compared with the best of the three pages to either side
-    by path; pages of equal content count as one there. No pages give no rows.
+    by path; pages of equal content count as one there, that with the first path. No pages give no rows.
     """
     line = "array<struct<text:string,article:boolean,frame:boolean>>"
     kind = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("frame", pa.bool_())]))
@@ -219,22 +221,37 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     groups = frames.groupBy("host", "copy").agg(
         F.min(F.struct("path", "hi", "lo", "frame", "content")).alias("first")).select("host", "copy", "first.*")
     placed = stored(numbered(groups, ["host", "path", "hi", "lo"], "place"), "page_frames")
-    near = placed.select("host", "place", F.struct("path", "frame", "content").alias("near"))
-    around = F.array(*(F.col("place") + step for step in range(-REACH, REACH + 1) if step))
-    sides = (placed.select("host", "copy", F.explode(around).alias("place"))
-             .join(near, ["host", "place"]).groupBy("host", "copy").agg(F.collect_list("near").alias("sides")))
-    both = frames.where(F.size("places") > 0).dropDuplicates(["hi", "lo"]).join(sides, ["host", "copy"])
+    # Neighbours meet in blocks of places; pages near a border are in both blocks.
+    blocks = F.array_distinct(F.array(*(F.floor((F.col("place") + step) / BLOCK) for step in (-REACH, REACH))))
+    page = F.struct("host", "place", "path", "frame", "content")
+    around = Window.partitionBy("block").orderBy("place").rowsBetween(-REACH, REACH)
+
+    @F.arrow_udf("array<long>")
+    def nearest(pages: pa.Array, sides: pa.Array) -> pa.Array:
+        found = []
+        for own, others in zip(pages, sides, strict=True):
+            own, others = own.as_py(), others.as_py()
+            others = [x for x in others if x["host"] == own["host"] and x["place"] != own["place"]]
+            near = pattern(own["path"], own["frame"], set(own["content"]), others)
+            found.append(near["frame"] if near else None)
+        return pa.array(found, type=pa.list_(pa.int64()))
+
+    patterns = (placed.withColumn("block", F.explode(blocks))
+                .select("host", "copy", "place", "block", page.alias("page"), F.collect_list(page).over(around).alias("sides"))
+                .where(F.floor(F.col("place") / BLOCK) == F.col("block"))
+                .select("host", "copy", nearest("page", "sides").alias("near")).where("near is not null"))
+    both = (frames.where(F.size("places") > 0).dropDuplicates(["hi", "lo"])
+            .select("hi", "lo", "host", "copy", "frame", "places").join(patterns, ["host", "copy"]))
 
     @F.arrow_udf("array<int>")
-    def shared(path: pa.Array, frame: pa.Array, places: pa.Array, content: pa.Array, sides: pa.Array) -> pa.Array:
+    def shared(frame: pa.Array, places: pa.Array, near: pa.Array) -> pa.Array:
         found = []
-        for own, lines, at, text, others in zip(
-                *(x.to_pylist() for x in (path, frame, places, content, sides)), strict=True):
-            near = pattern(own, lines, set(text), others)
-            found.append([at[i] for i in shared_lines(lines, near["frame"])] if near else [])
+        for own, at, other in zip(frame, places, near, strict=True):
+            at = at.as_py()
+            found.append([at[i] for i in shared_lines(own.as_py(), other.as_py())])
         return pa.array(found, type=pa.list_(pa.int32()))
 
-    cuts = stored(both.select("hi", "lo", shared("path", "frame", "places", "content", "sides").alias("shared"))
+    cuts = stored(both.select("hi", "lo", shared("frame", "places", "near").alias("shared"))
                   .where(F.size("shared") > 0), "page_cuts")
     rows = parsed.select("page", "key.*", "lines").join(cuts, ["hi", "lo"], "left")
     # Shared lines go first, then those that their elements mark.

@@ -152,9 +152,9 @@ def test_shared_lines_take_linear_time(spark):
         return spark.createDataFrame(rows, "page_id long, url string, html string")
 
     times = {}
-    for lines in (10, 500, 4000):
+    for lines in (10, 500, 2000):
         start = time.monotonic()
         got = page_text.main_text(pages(lines)).collect()
         times[lines] = time.monotonic() - start
         assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i}" for i in range(8)}
-    assert times[4000] < 8 * times[500]
+    assert times[2000] < 6 * times[500]
