@@ -306,14 +306,43 @@ def test_text_scores_match_plain_counts(spark):
     assert len(untaught) == len(rows) and all(r["n_known"] == 0 and r["score"] < 0 for r in untaught)
 
 
-def test_next_class_probabilities_add_up():
+def test_anchor_vectors_give_the_shares_of_pairs():
     import numpy as np
     pairs = np.random.default_rng(1).poisson(3, (40, 40)).astype(float)
-    follow = np.exp(language_model.fit(pairs))
-    assert np.allclose(follow.sum(axis=1), 1)
+    before, after = language_model.fit_anchors(pairs)
+    follow = np.exp(before @ after.T) * pairs.sum(axis=0) / pairs.sum()
+    follow /= follow.sum(axis=1, keepdims=True)
     assert np.abs(follow - pairs / pairs.sum(axis=1, keepdims=True)).mean() < 0.02
 
 
+def test_word_vectors_give_the_shares_beside_a_word():
+    import numpy as np
+    random = np.random.default_rng(2)
+    anchors, share = random.normal(0, 1, (60, 5)), np.full(60, 1 / 60)
+    true = random.normal(0, 0.3, (4, 5))
+    odds = np.exp(true @ anchors.T)
+    found = language_model.fit_words(1e6 * odds * share, share, anchors, 0.0)
+    assert found.shape == true.shape and np.isfinite(found).all()
+    # Directions are found whatever the sum of the shares.
+    assert all(np.corrcoef(a, b)[0, 1] > 0.9 for a, b in zip(found @ anchors.T, true @ anchors.T, strict=True))
+    assert not language_model.fit_words(np.zeros((1, 60)), share, anchors, 0.0).any()
+
+
+def test_own_vectors_grow_with_the_words_and_probabilities_add_up(spark):
+    import numpy as np
+    frame = docs(spark, [(i, " ".join(f"w{(i * 7 + j * j) % 900}" for j in range(900)), None, "")
+                         for i in range(150)])
+    known = language_model.vocabulary(language_model.word_counts(frame), 10_000)
+    assert known.own > language_model.ANCHOR_WORDS
+    model = language_model.train(language_model.pair_counts(frame, known), known)
+    sums = np.exp(model.context @ model.target.T - model.normaliser[:, None]).sum(axis=1)
+    assert len(sums) == known.own + language_model.ENDINGS
+    assert np.allclose(sums, 1, atol=1e-3)
+    kind = np.array([0, 5, 3, 600])
+    steps = [model.context[a] @ model.target[b] - model.normaliser[a] for a, b in zip(kind, kind[1:])]
+    assert model.log_probability(kind) == pytest.approx(sum(steps), rel=1e-4)
+
+
 @pytest.mark.parametrize("job", [
     lambda d: fingerprint_dedup.without_near_duplicates(d), lambda d: line_dedup.without_repeated_runs(d),
     lambda d: source_mix.mix_sources(d), lambda d: language_id.with_language(d, language_id.train(d)),
