@@ -39,7 +39,7 @@ DIMS = 32
 NOISE = 10.0
 # Words and pairs handled at once in a task.
 ROWS = 512
-PAIRS = 1 << 21
+PAIRS = 1 << 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -229,18 +229,21 @@ def fit_words(counts: np.ndarray, share: np.ndarray, anchors: np.ndarray, fixed:
     the vectors of rarer words to zero, where only single shares count.
     """
     false = NOISE * counts.sum(axis=1, keepdims=True) * share
-    squares = (anchors[:, :, None] * anchors[:, None, :]).reshape(len(anchors), -1)
     dims = anchors.shape[1]
-    found = np.zeros((len(counts), dims))
+    # Second derivatives are symmetric, and only steer the steps: half of them will do, in single precision.
+    upper, lower = np.triu_indices(dims)
+    squares = (anchors[:, upper] * anchors[:, lower]).astype(np.float32)
+    found, bend = np.zeros((len(counts), dims)), np.zeros((len(counts), dims, dims))
     for _ in range(rounds):
         belief = _belief(found @ anchors.T + fixed - np.log(NOISE))
         slope = (counts * (1 - belief) - false * belief) @ anchors - penalty * found
-        bend = (((counts + false) * belief * (1 - belief)) @ squares).reshape(-1, dims, dims)
+        bend[:, upper, lower] = ((counts + false) * belief * (1 - belief)).astype(np.float32) @ squares
+        bend[:, lower, upper] = bend[:, upper, lower]
         step = np.linalg.solve(bend + penalty * np.eye(dims), slope[:, :, None])[:, :, 0]
         # Far from the solution a full step can overshoot.
         longest = np.linalg.norm(step, axis=1, keepdims=True)
         found += step / np.maximum(longest, 1.0)
-        if longest.max(initial=0.0) < 1e-3:
+        if longest.max(initial=0.0) < 1e-2:
             break
     return found
 
