@@ -12,7 +12,8 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ("monthly", "dashboard", "loading", "quality", "changes", "behaviour", "history", "streams")
+PLAN_MODULES = ("monthly", "dashboard", "loading", "quality", "changes", "behaviour", "history",
+                "outlook", "streams")
 # Jobs that report violations; any violation fails the command after the report.
 STRICT_LOADS = ("load_universities", "load_users", "load_subscriptions")
 

@@ -18,6 +18,8 @@ from monthwise.session import table_location
 from monthwise.sources import snapshot
 from monthwise.sources.tables import read_table
 
+VERSION_COLUMNS = ("user_id", "term_start", "term_end")
+
 PEAK_SUBSCRIPTIONS_BY_UNIVERSITY_SQL = """
 WITH t AS (SELECT u.university_id, s.term_start, s.term_end
            FROM subscriptions s JOIN users u ON s.user_id = u.id
@@ -67,6 +69,23 @@ t AS (SELECT k.reported, CAST(unnest(generate_series(date_trunc('month', term_st
 SELECT reported, month, COUNT(*) AS total_subs FROM t GROUP BY ALL"""
 
 
+def _turns(feed: DataFrame) -> DataFrame:
+    """What the feed made of each subscription by the end of each month in which that changed.
+
+    ``reported, id, row, former, best``: ``row`` is the deciding change by then, ``former``
+    the one that decided before. Where ``best`` is NULL there was none, so the subscription
+    was as in the loaded table.
+    """
+    latest = (feed.groupBy("id", month_of("received_at").alias("reported"))
+              .agg(F.max_by(F.struct("feed_seq", "op", *VERSION_COLUMNS), "feed_seq").alias("row")))
+    # At most one row per calendar month and id.
+    upto = Window.partitionBy("id").orderBy("reported")
+    seq = F.col("row.feed_seq")
+    best = F.max(seq).over(upto.rowsBetween(Window.unboundedPreceding, -1))
+    turns = latest.withColumn("best", best).where(F.col("best").isNull() | (seq > F.col("best")))
+    return turns.withColumn("former", F.lag("row").over(upto))
+
+
 def monthly_totals_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active subscriptions per month as they read at the end of each month in
     which changes came in.
@@ -78,15 +97,7 @@ def monthly_totals_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = read_table(spark, data_dir, "subscriptions")
     users = read_table(spark, data_dir, "users")
     feed = read_table(spark, data_dir, "subscription_feed")
-    columns = ["user_id", "term_start", "term_end"]
-    latest = (feed.groupBy("id", month_of("received_at").alias("reported"))
-              .agg(F.max_by(F.struct("feed_seq", "op", *columns), "feed_seq").alias("row")))
-    # At most one row per calendar month and id.
-    upto = Window.partitionBy("id").orderBy("reported")
-    seq = F.col("row.feed_seq")
-    best = F.max(seq).over(upto.rowsBetween(Window.unboundedPreceding, -1))
-    turns = latest.withColumn("best", best).where(F.col("best").isNull() | (seq > F.col("best")))
-    turns = turns.withColumn("former", F.lag("row").over(upto))
+    turns = _turns(feed)
 
     def versions(name: str) -> DataFrame:
         return turns.where(F.col(f"{name}.op") == UPSERT).select("reported", f"{name}.*")
@@ -105,6 +116,82 @@ def monthly_totals_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.expand_deltas(known, dims).select("reported", "month", F.col("subs").alias("total_subs"))
 
 
+RESTATED_TOTALS_BY_CAUSE_SQL = """
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', received_at) AS DATE) AS reported
+                FROM subscription_feed),
+m AS (SELECT reported, later FROM months CROSS JOIN (VALUES (0), (1)) v(later)),
+w AS (SELECT m.reported, m.later, f.* FROM m JOIN subscription_feed f
+      ON date_trunc('month', f.received_at) < m.reported
+      OR (m.later = 1 AND date_trunc('month', f.received_at) = m.reported)
+      QUALIFY row_number() OVER (PARTITION BY m.reported, m.later, f.id ORDER BY f.feed_seq DESC) = 1),
+k AS (SELECT m.reported, m.later, s.id, s.user_id, s.term_start, s.term_end
+      FROM m CROSS JOIN subscriptions s
+      WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.reported = m.reported AND w.later = m.later AND w.id = s.id)
+      UNION ALL SELECT reported, later, id, user_id, term_start, term_end FROM w WHERE op = 'upsert'),
+p AS (SELECT reported, id, SUM(1 - later) AS was, SUM(later) AS is_now FROM k GROUP BY ALL),
+t AS (SELECT k.reported, k.later, k.id, CAST(unnest(generate_series(date_trunc('month', term_start),
+             date_trunc('month', term_end), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM k JOIN users u ON k.user_id = u.id),
+d AS (SELECT reported, id, month, SUM(2 * later - 1) AS way FROM t GROUP BY ALL HAVING SUM(2 * later - 1) <> 0)
+SELECT d.reported, d.month,
+       CASE WHEN p.was = 0 THEN 'new' WHEN p.is_now = 0 THEN 'deleted' ELSE 'changed' END AS cause,
+       COUNT(*) FILTER (WHERE way > 0) AS gained, COUNT(*) FILTER (WHERE way < 0) AS lost
+FROM d JOIN p ON d.reported = p.reported AND d.id = p.id GROUP BY ALL"""
+
+
+def restated_totals_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why monthly totals read differently from one month end with changes to the next:
+    subscriptions that came new, were deleted or changed.
+
+    Each change is a span of months before and one after. Both are counted per
+    user and pair of spans first, so an account with very many seats is few rows
+    when users are looked up. What lies in both spans is neither gained nor lost.
+    """
+    loaded = read_table(spark, data_dir, "subscriptions").select(
+        "id", F.struct(F.lit(UPSERT).alias("op"), *VERSION_COLUMNS).alias("loaded"))
+    turns = _turns(read_table(spark, data_dir, "subscription_feed")).join(loaded, "id", "left")
+
+    def version(name: str, found) -> dict:
+        # A version that is gone, has no user or touches no month has no span.
+        first, last = month_of(found("term_start")), month_of(found("term_end"))
+        there = (found("op") == UPSERT) & found("user_id").isNotNull() & (first <= last)
+        return {name: F.when(there, F.struct(found("user_id").alias("user_id"), first.alias("first"),
+                                             last.alias("last")))}
+
+    def before(field: str):
+        return F.when(F.col("best").isNull(), F.col(f"loaded.{field}")).otherwise(F.col(f"former.{field}"))
+
+    was = F.coalesce(before("op") == UPSERT, F.lit(False))
+    cause = F.when(~was, "new").when(F.col("row.op") != UPSERT, "deleted").otherwise("changed")
+    spans = (turns.withColumns({"cause": cause, **version("old", before),
+                                **version("new", lambda field: F.col(f"row.{field}"))})
+             .where("old is not null or new is not null")
+             .groupBy("reported", "cause", "old", "new").agg(F.count(F.lit(1)).alias("terms")))
+    ids = read_table(spark, data_dir, "users").select(F.col("id").alias("user_id"))
+    for side, other in (("old", "new"), ("new", "old")):
+        # Without a span, the other side's user serves as key: no pile of rows without one.
+        key = F.coalesce(f"{side}.user_id", f"{other}.user_id")
+        known = ids.select(F.col("user_id").alias(f"{side}_user"), F.lit(True).alias(f"{side}_known"))
+        spans = spans.withColumn(f"{side}_key", key).join(known, F.col(f"{side}_key") == F.col(f"{side}_user"), "left")
+    spans = spans.withColumns({side: F.when(F.col(f"{side}_known"), F.col(side)) for side in ("old", "new")})
+
+    def part(side: str, first, last, sign: int = 1):
+        return F.struct(F.lit(side).alias("side"), first.alias("first_month"), last.alias("last_month"),
+                        (F.col("terms") * sign).alias("terms"))
+
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    shared = (F.when(both, F.greatest("old.first", "new.first")), F.when(both, F.least("old.last", "new.last")))
+    parts = F.array(part("gained", F.col("new.first"), F.col("new.last")), part("gained", *shared, -1),
+                    part("lost", F.col("old.first"), F.col("old.last")), part("lost", *shared, -1))
+    dims = ["reported", "cause", "side"]
+    shapes = (spans.select("reported", "cause", F.explode(parts).alias("p")).select("reported", "cause", "p.*")
+              .where("first_month <= last_month"))
+    moved = intervals.expand_deltas(intervals.sweep_deltas(shapes, dims), dims)
+    return moved.groupBy("reported", "month", "cause").agg(*[
+        F.sum(F.when(F.col("side") == side, F.col("subs")).otherwise(F.lit(0))).alias(side)
+        for side in ("gained", "lost")])
+
+
 ROLLUP_WITH_USER_HISTORY_SQL = "WITH" + MERGED_SUBSCRIPTIONS_CTE + """,
 t AS (SELECT m.id, m.user_id, m.transaction_type, u.program_year, u.university_id,
              CAST(unnest(generate_series(date_trunc('month', term_start),
