@@ -41,6 +41,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals both sides over the tasks.
+
+    For tables that grow with the input. Spark judges a table by its compressed files,
+    without what exploding adds, and would gather far larger ones on the driver to send them out.
+    """
+    return df.hint("merge")
+
+
 def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add ``name``: each row's place, from 0, in the order of ``order``.
 
@@ -80,10 +89,10 @@ def linked_groups(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (both.where("b > a").join(least, "a")
+        large = (both.where("b > a").join(dealt(least), "a")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
+        small = large.join(dealt(least), "a")
         small = (small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(small.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
         edges = stored(small, "links")
@@ -101,7 +110,7 @@ def group_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` (node, id) holds every node once; ``links`` (a, b) joins some.
     """
     roots = linked_groups(links)
-    linked = nodes.join(roots, "node")
-    groups = linked.join(linked.groupBy("root").agg(F.min("id").alias("least")), "root")
-    return (nodes.join(groups.select("node", "least"), "node", "left")
+    linked = nodes.join(dealt(roots), "node")
+    groups = linked.join(dealt(linked.groupBy("root").agg(F.min("id").alias("least"))), "root")
+    return (nodes.join(dealt(groups.select("node", "least")), "node", "left")
             .select("node", F.coalesce("least", "id").alias("component_id")))

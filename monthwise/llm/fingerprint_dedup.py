@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.common import group_ids, row_key, stored, words
+from monthwise.llm.common import dealt, group_ids, row_key, stored, words
 
 MAX_BITS = 3
 HALF_BITS = 31
@@ -78,7 +78,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     listed = halves.select(F.col("print").alias("b"), "h.side", F.explode(near).alias("anchor"))
     close = (F.col("a") < F.col("b")) & (
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return (looked.alias("x").join(listed.alias("y"), (F.col("x.side") == F.col("y.side"))
+    return (looked.alias("x").join(dealt(listed.alias("y")), (F.col("x.side") == F.col("y.side"))
                                    & (F.col("x.anchor") == F.col("y.anchor")) & close)
             .select("a", "b").distinct())
 
@@ -104,7 +104,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(docs.select(F.col(id_col).alias("id"),
                                 fingerprints(F.col(text_col), shingle).alias("print")), "prints")
     groups = print_groups(prints, max_bits)
-    return prints.join(groups, "print").select(
+    return prints.join(dealt(groups), "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from monthwise.llm import (fingerprint_dedup, language_id, language_model, line_dedup, line_quality,
@@ -52,6 +53,12 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprints_are_not_gathered_to_be_compared(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("print"))
+    links = fingerprint_dedup.close_fingerprints(prints)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_match_all_pairs(spark):
     base = sentence(1, 300).split()
     rows = [(i, " ".join([*base[:i], "other", *base[i + 1:]]), "en", "a") for i in range(40)]
