@@ -122,4 +122,4 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
         fingerprints(F.col(text_col), shingle).alias("print")), "prints")
     keep = print_groups(prints, max_bits).select(F.col("component_id.key").alias("_key")).distinct()
     rows = docs.select(key.alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    return rows.join(keep, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
+    return rows.join(dealt(keep), "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
