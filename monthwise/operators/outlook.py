@@ -10,7 +10,7 @@ as it stood on its first day. Nothing that starts at or after the cut is used.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +29,10 @@ def _stretch(at: Column, cut: Column, months: int) -> Column:
     return F.floor(whole / F.lit(months)).cast("int")
 
 
-def _features() -> Column:
-    seasons = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda m: (m == F.col("season")).cast("double"))
-    return array_to_vector(F.concat(F.array(F.col("wait") / 30, F.col("record")), seasons))
+def _features() -> list[Column]:
+    """What the chance depends on: days left in months, the user's record, and a mark per calendar month."""
+    seasons = [(F.col("season") == month).cast("double") for month in range(1, 13)]
+    return [F.col("wait") / 30, F.col("record"), *seasons]
 
 
 def renewal_chances(subs: DataFrame, cut: str, months: int = 3, grace: str = "1 day") -> DataFrame:
@@ -88,11 +89,13 @@ def renewal_chances(subs: DataFrame, cut: str, months: int = 3, grace: str = "1
         F.lit(0).alias("wait"), F.lit(0).alias("season"), F.lit(0.5).alias("record"),
         F.col("id").cast("double").alias("label"), F.lit(1.0).alias("n"))
     model = LogisticRegression(weightCol="n", regParam=1e-4).fit(
-        known.unionByName(even).withColumn("features", _features()))
+        known.unionByName(even).select("label", "n", array_to_vector(F.array(*_features())).alias("features")))
+    # The fitted numbers go into the query, not the model with what it keeps of its training.
+    odds = sum((F.lit(float(w)) * x for w, x in zip(model.coefficients, _features(), strict=True)),
+               F.lit(float(model.intercept)))
 
     due = judged.where((F.col("stretch") == 0) & (F.col("term_end") < F.add_months(day, months).cast("timestamp_ntz")))
-    scored = model.transform(due.withColumn("features", _features())).select(
-        "user_id", "term_start", "term_end", "renewed", vector_to_array("probability")[1].alias("chance"))
+    scored = due.select("user_id", "term_start", "term_end", "renewed", (1 / (1 + F.exp(-odds))).alias("chance"))
     return (paid.where((F.col("term_start") < instant) & (F.col("term_end") >= instant))
             .join(scored, ["user_id", "term_start", "term_end"])
             .select("id", "user_id", "term_end", "renewed", "chance"))

@@ -14,8 +14,11 @@ SCHEMA = "id long, user_id long, term_start timestamp_ntz, term_end timestamp_nt
 
 @pytest.fixture(scope="module")
 def subs(spark, tiny_dir):
-    return read_table(spark, tiny_dir, "subscriptions").select("id", "user_id", "term_start", "term_end",
+    kept = read_table(spark, tiny_dir, "subscriptions").select("id", "user_id", "term_start", "term_end",
                                                                "transaction_type").cache()
+    yield kept
+    # Else later plans over the same table would read the kept rows.
+    kept.unpersist()
 
 
 def _without_the_future(subs, cut):
@@ -41,6 +44,11 @@ def test_terms_due_for_renewal(subs, cut):
     assert all(0 < r.chance < 1 for r in found)
 
 
+def test_chances_come_without_the_fitted_model(subs):
+    plan = renewal_chances(subs, "2024-07-01")._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan
+
+
 def test_chances_do_not_know_the_future(subs):
     cut = "2024-07-01"
     now = {r.id: r.chance for r in renewal_chances(subs, cut).collect()}
