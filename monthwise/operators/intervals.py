@@ -57,11 +57,13 @@ def subscription_months(subs: DataFrame, users: DataFrame) -> DataFrame:
     user's NULL or unknown university is kept as stored.
 
     Every subscription stays a row here, so nothing can be pre-aggregated;
-    adaptive execution splits the join partition of a user with very many.
+    adaptive execution splits the join partition of a user with very many. A
+    task holds its share of the users, and subscriptions pass by unsorted.
     """
     s = subs.select(F.col("id").alias("subscription_id"), "user_id", "term_start",
                     "term_end", "transaction_type")
-    joined = with_month_bounds(s).join(user_attributes(users, USER_DIMENSIONS), "user_id")
+    held = user_attributes(users, USER_DIMENSIONS).hint("shuffle_hash")
+    joined = with_month_bounds(s).join(held, "user_id")
     return explode_months(joined, "first_month", "last_month",
                           ["subscription_id", "user_id", "university_id", "program_year",
                            "term_start", "term_end", "transaction_type"])

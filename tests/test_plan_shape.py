@@ -64,6 +64,13 @@ def test_reports_read_only_the_stored_rollup(spark, tiny_dir):
     assert files and all("monthly_rollup" in file for file in files)
 
 
+def test_subscriptions_are_not_sorted_to_find_their_users(spark, tiny_dir):
+    subs = read_table(spark, tiny_dir, "subscriptions")
+    users = read_table(spark, tiny_dir, "users")
+    plan = plan_of(intervals.subscription_months(subs, users))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_distinct_users_are_not_expanded_into_months(spark, tiny_dir):
     subs = read_table(spark, tiny_dir, "subscriptions")
     plan = plan_of(intervals.distinct_users_by_month(subs))
