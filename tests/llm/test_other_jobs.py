@@ -33,6 +33,31 @@ def test_vector_links_against_brute_force(spark):
     assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_vectors_in_many_cells(spark):
+    pick = np.random.default_rng(4)
+    base = pick.normal(size=(1500, 64)) + 0.5
+    # Near copies of half of the vectors, some at the very limit, and one large group of near copies.
+    near = base[:750] + pick.uniform(0.05, 0.45, (750, 1)) * pick.normal(size=(750, 64)) * base[:750].std()
+    group = base[0] + 0.1 * pick.normal(size=(600, 64))
+    vectors = np.concatenate([base, near, group, group[:5], group[:5]])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int").repartition(5)
+    got = {r["vec_id"]: r for r in vector_dedup.near_duplicates(frame, cell_rows=60).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[i]["n_links"] for i in range(len(vectors))])
+    assert (found <= want).all() and found.sum() >= 0.99 * want.sum() and (found == want).mean() >= 0.98
+    assert all(got[i]["component_id"] == 0 for i in range(2250, len(vectors)))
+
+
+def test_near_copies_do_not_become_pairs(spark):
+    pick = np.random.default_rng(5)
+    vectors = pick.normal(size=64) + 0.1 * pick.normal(size=(1000, 64))
+    frame = spark.createDataFrame([((i, i), "x", v.tolist()) for i, v in enumerate(vectors)],
+                                  "node struct<hi:long,lo:long>, space string, vector array<double>")
+    assert 1000 <= vector_dedup.find_links(frame, 0.93).count() <= 2000
+
+
 def test_vectors_of_one_component(spark):
     rows = [(1, [2.0], 0), (2, [0.5], 0), (3, [-1.0], 0), (4, [7.0], 0), (5, [-3.0], 1), (6, [0.0], 0)]
     got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
