@@ -238,15 +238,33 @@ def attribute_history(start: DataFrame, changes: DataFrame, key: str, at: str, s
     period starts at NULL and the last ends there.
     """
     now = F.struct(*attributes)
-    turns = (changes.groupBy(key, at).agg(F.max_by(now, seq).alias("now"))
+    within, along = Window.partitionBy(key, "day").orderBy(at), Window.partitionBy(key).orderBy("day")
+    # Only the first and the last turn of a key's day depend on other days. So a task holds
+    # one day of a key at most, or one row for each of its days.
+    latest = (changes.where(F.col(key).isNotNull()).select(key, day_of(at).alias("day"), at, seq, now.alias("now"))
+              .withColumn("later", F.lead(at).over(Window.partitionBy(key, "day").orderBy(at, seq)))
+              .where(~F.col("later").eqNullSafe(F.col(at))))
+    turns = (latest.withColumn("before", F.lag("now").over(within)).where(~F.col("now").eqNullSafe(F.col("before")))
+             .select(key, "day", "before", F.struct(F.col(at).alias("since"), "now", F.lead(at).over(within).alias("until"))
+                     .alias("turn")))
+    inner = (turns.where("before is not null and turn.until is not null").select(key, "turn.*")
              .join(start.select(key), key, "left_semi"))
-    # The latest of the rows before is the greatest that starts with its instant.
-    first = start.select(key, F.lit(None).cast(changes.schema[at].dataType).alias(at), now.alias("now"))
-    turns = running_totals(turns.withColumn("last", F.struct(at, "now")), {"last": F.max}, [at], key, own=False)
-    before = F.coalesce("so_far_last.now", "first")
-    turns = (turns.join(start.select(key, now.alias("first")), key).where(~F.col("now").eqNullSafe(before))
-             .select(key, at, "now", F.col(at).alias("next")))
-    ended = running_totals(turns, {"next": F.min}, [at], key, own=False, backwards=True)
-    opened = turns.groupBy(key).agg(F.min(at).alias("so_far_next"))
-    return (first.join(opened, key, "left").unionByName(ended.select(key, at, "now", "so_far_next"))
-            .select(key, "now.*", F.col(at).alias("valid_from"), F.col("so_far_next").alias("valid_to")))
+
+    days = turns.groupBy(key, "day").agg(F.min("turn").alias("opening"), F.max("turn").alias("closing"))
+    first = F.lit(None).cast(turns.schema["turn"].dataType["since"].dataType)
+    start = (start.select(key, F.lit(None).cast("date").alias("day"),
+                          F.struct(first.alias("since"), now.alias("now"), first.alias("until")).alias("opening"))
+             .withColumn("closing", F.col("opening")))
+    # A key's start comes before its days; without one the key is unknown.
+    known = F.first("day").over(along.rowsBetween(Window.unboundedPreceding, 0)).isNull()
+    opens = ~F.col("opening.now").eqNullSafe(F.lag("closing.now").over(along))
+    dated = (start.unionByName(days).withColumns({"known": known, "opens": opens}).where("known")
+             .withColumn("since", F.when(F.col("opens"), F.col("opening.since")).otherwise(F.col("opening.until")))
+             .where("day is null or since is not null").withColumn("next", F.lead("since").over(along)))
+    outer = dated.select(key, F.explode(F.array(
+        F.struct(F.col("opens").alias("holds"), "opening.since", "opening.now",
+                 F.coalesce("opening.until", "next").alias("until")),
+        F.struct((F.col("closing.since") > F.col("opening.since")).alias("holds"), "closing.since", "closing.now",
+                 F.col("next").alias("until")))).alias("period")).where("period.holds").select(key, "period.*")
+    return (outer.drop("holds").unionByName(inner)
+            .select(key, "now.*", F.col("since").alias("valid_from"), F.col("until").alias("valid_to")))

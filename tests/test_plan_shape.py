@@ -2,10 +2,11 @@
 
 import importlib
 import re
+from collections import Counter
 
 import pytest
 
-from monthwise.operators import intervals
+from monthwise.operators import intervals, sequences
 from monthwise.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -76,3 +77,30 @@ def test_distinct_users_are_not_expanded_into_months(spark, tiny_dir):
     plan = plan_of(intervals.distinct_users_by_month(subs))
     explodes = [line for line in plan.splitlines() if "Generate explode" in line]
     assert explodes and all("user_id" not in line for line in explodes if "sequence" in line)
+
+
+def sorts_by_stage(df) -> Counter:
+    """How many sorts each stage of the plan holds: the lines between two exchanges."""
+    above, sorts = [], Counter()
+    for number, line in enumerate(plan_of(df).splitlines()):
+        indent, node = re.match(r"([\s:+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        while above and above[-1][0] >= len(indent):
+            above.pop()
+        if node == "Sort":
+            sorts[above[-1][1] if above else None] += 1
+        elif node == "Exchange":
+            above.append((len(indent), number))
+    return sorts
+
+
+def test_history_holds_few_sorts_at_once(spark, tiny_dir):
+    attributes = ["program_year", "university_id"]
+    history = sequences.attribute_history(
+        read_table(spark, tiny_dir, "users").select("id", *attributes),
+        read_table(spark, tiny_dir, "user_feed"), "id", "changed_at", "feed_seq", attributes)
+    # As for tables that are too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert 0 < max(sorts_by_stage(history).values()) <= 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
