@@ -30,12 +30,16 @@ def running_totals(rows: DataFrame, totals: dict, order: list[str], key: str = "
     Where nothing comes before, the total is NULL.
 
     What earlier days add up to comes as one more row, first in its day. So a task
-    holds one day of a key at most, or one row for each of its days.
+    holds one day of a key at most, or one row for each of its days. Most days have a
+    single row, so adding them up takes as much memory as the rows: they are dealt over
+    all shuffle partitions first, not added up where the rows come from.
     """
     along = F.desc if backwards else F.asc
     dated = rows.withColumns({"__day": day_of(order[0]), "__carried": F.lit(False)})
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier = Window.partitionBy(key).orderBy(along("__day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = dated.groupBy(key, "__day").agg(*[add(c).alias(c) for c, add in totals.items()])
+    days = (dated.select(key, "__day", *totals).repartition(tasks, key, "__day").groupBy(key, "__day")
+            .agg(*[add(c).alias(c) for c, add in totals.items()]))
     carried = days.select(key, "__day", F.lit(True).alias("__carried"),
                           *[add(c).over(earlier).alias(c) for c, add in totals.items()])
     within = (Window.partitionBy(key, "__day").orderBy(F.desc("__carried"), *map(along, order))
@@ -80,26 +84,22 @@ def overlapping_terms(subs: DataFrame) -> DataFrame:
 
     Counted, not paired: with A the user's terms starting at or before this
     one ends and B those ending before it starts, the overlaps are A - B - 1.
-    Both come from one pass over each user's timeline, where at one instant
-    starts come first, then the probes at term ends, then the probes at term
-    starts, then ends. Rows with a NULL user or reversed bounds take no
+    Both are running totals over the user's timeline of starts and ends, where
+    at one instant starts come first. Identical terms are one row there and
+    share their answer. Rows with a NULL user or reversed bounds take no
     part. Only subscriptions with at least one overlap are returned.
     """
     terms = _valid_terms(subs).select("id", "user_id", "term_start", "term_end")
-    start, end, one = F.col("term_start"), F.col("term_end"), F.lit(1)
-    events = _events(terms, [(start, 0, False, {"a": one}), (end, 1, True, {}),
-                             (start, 2, True, {}), (end, 3, False, {"b": one})], ["a", "b"])
-    sums = cut_lineage(prefix_sums(events, ["a", "b"]))
-    started = sums.where(F.col("r") == 1).select("user_id", F.col("t").alias("term_end"), "a")
-    ended = sums.where(F.col("r") == 2).select("user_id", F.col("t").alias("term_start"), "b")
-    # Identical terms share one answer: solve per distinct (user, start, end)
-    # and join back to the subscriptions once.
-    spans = ["user_id", "term_start", "term_end"]
-    per_span = (terms.select(*spans).distinct()
-                .join(started, ["user_id", "term_end"]).join(ended, ["user_id", "term_start"])
-                .select(*spans, (F.col("a") - F.col("b") - 1).alias("overlaps"))
+    span, none = ["user_id", "term_start", "term_end"], F.lit(0).cast("bigint")
+    bounds = terms.groupBy(*span).agg(F.count(F.lit(1)).alias("n")).select(*span, F.explode(F.array(
+        F.struct(F.col("term_start").alias("t"), F.lit(False).alias("ends"), F.col("n").alias("a"), none.alias("b")),
+        F.struct(F.col("term_end").alias("t"), F.lit(True).alias("ends"), none.alias("a"), F.col("n").alias("b"))
+    )).alias("e")).select(*span, "e.*")
+    counted = cut_lineage(running_totals(bounds, {"a": F.sum, "b": F.sum}, ["t", "ends"]).select(
+        *span, F.when(F.col("ends"), F.col("so_far_a")).otherwise(-F.col("so_far_b")).alias("part")))
+    per_span = (counted.groupBy(*span).agg((F.sum("part") - 1).alias("overlaps"))
                 .where(F.col("overlaps") > 0))
-    return terms.join(per_span, spans).select("id", "user_id", "overlaps")
+    return terms.join(per_span, span).select("id", "user_id", "overlaps")
 
 
 def renewal_chains(subs: DataFrame, max_gap: str = "1 day") -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.operators import intervals, sequences
 from monthwise.sources.tables import read_table
@@ -104,3 +105,9 @@ def test_history_holds_few_sorts_at_once(spark, tiny_dir):
         assert 0 < max(sorts_by_stage(history).values()) <= 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_days_are_dealt_out_before_they_are_added_up(spark, tiny_dir):
+    ends = read_table(spark, tiny_dir, "subscriptions").groupBy("user_id", "term_end").count()
+    plan = plan_of(sequences.running_totals(ends, {"count": F.sum}, ["term_end"]))
+    assert re.search(r"hashpartitioning\(user_id#\d+L, __day#\d+, \d+\), REPARTITION_BY_NUM", plan)
